@@ -81,5 +81,5 @@ def with_key(v: Column, key: str, value: Column) -> Column:
     """
     as_map = v.try_cast("map<string,variant>")
     kept = F.map_filter(as_map, lambda k, _: k != F.lit(key))
-    added = F.create_map(F.lit(key), F.to_variant_object(value.cast("string")))
+    added = F.parse_json(F.to_json(F.struct(value.cast("string").alias(key)))).try_cast("map<string,variant>")
     return F.to_json(F.to_variant_object(F.map_concat(kept, added)))

@@ -79,3 +79,21 @@ def epoch_seconds_ntz(seconds: str | Column) -> Column:
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """later - earlier in seconds as double, microseconds kept."""
     return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(1e6)
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(ts: str | Column) -> Column:
+    """A wall-clock TIMESTAMP_NTZ as the TIMESTAMP instant with the same reading in UTC.
+
+    Streaming watermarks and windows need TIMESTAMP; going through epoch
+    microseconds keeps the result independent of the session time zone, and
+    hour windows stay aligned to wall-clock hours.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts)))
+
+
+def instant_wall_clock(ts: str | Column) -> Column:
+    """Inverse of ``wall_clock_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))

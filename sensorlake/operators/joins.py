@@ -1,0 +1,23 @@
+"""Join helpers: size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (rows) that is shipped to every executor.  Devices
+# and stations of a fleet are far below this; past it the join shuffles,
+# and adaptive execution splits any skewed partitions.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven at most ``max_rows``.
+
+    Counting a dimension table is one small job; broadcasting a table whose
+    size was never checked could exhaust executor memory as the fleet grows.
+    """
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,17 @@
+"""DuckDB SQL that states what some jobs return, used to test them.
+
+Each ``<job>.sql`` file beside this module reads the telemetry tables as
+views of the same names and returns the job's rows.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def all_sql() -> dict[str, str]:
+    out = {}
+    for f in resources.files(__name__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
