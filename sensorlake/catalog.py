@@ -58,9 +58,6 @@ TOPIC_ALIASES: dict[str, str] = {"gas": "pressure"}
 DEVICE_UTC_OFFSET_HOURS = 5
 DEFAULT_STATION_ZONE = "America/Lima"
 
-# Text layout of payload timestamps and audit-line times.
-PAYLOAD_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-AUDIT_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 AUDIT_DELIMITER = " | "
 
 

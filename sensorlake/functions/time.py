@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.catalog import AUDIT_TS_FORMAT, DEVICE_UTC_OFFSET_HOURS, PAYLOAD_TS_FORMAT, SHIFT_HOURS
+from sensorlake.catalog import DEVICE_UTC_OFFSET_HOURS, SHIFT_HOURS
 
 _PAYLOAD_TS_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\\z"
 _ISO_LOCAL_RE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?\\z"
@@ -40,14 +40,45 @@ def device_local(ts_utc: str | Column) -> Column:
     return _col(ts_utc) - F.expr(f"INTERVAL {DEVICE_UTC_OFFSET_HOURS} HOURS")
 
 
+def trunc_hour(ts: str | Column) -> Column:
+    """Wall-clock timestamp truncated to the hour.
+
+    Built from the value's fields: ``date_trunc`` on TIMESTAMP_NTZ goes through
+    the session time zone and moves times that fall in its DST gap.
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def trunc_second(ts: str | Column) -> Column:
+    """Wall-clock timestamp truncated to the second (zone-free, see ``trunc_hour``)."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t))
+
+
+def ntz_text(ts: str | Column, fraction_digits: int = 0) -> Column:
+    """ISO text 'yyyy-MM-ddTHH:mm:ss[.f...]' of a wall-clock timestamp, truncated.
+
+    Formats from the value's own string form; ``date_format`` on TIMESTAMP_NTZ
+    consults the session time zone and shifts times in its DST gap.
+    """
+    s = _col(ts).cast("timestamp_ntz").cast("string")
+    base = F.concat(F.substring(s, 1, 10), F.lit("T"), F.substring(s, 12, 8))
+    if not fraction_digits:
+        return base
+    frac = F.rpad(F.substring(F.concat(F.substring(s, 21, 9), F.lit("000000000")), 1, fraction_digits),
+                  fraction_digits, "0")
+    return F.concat(base, F.lit("."), frac)
+
+
 def device_stamp(ts_utc: str | Column) -> Column:
     """UTC instant rendered as the device's wall-clock text with a literal Z, to the second."""
-    return F.date_format(device_local(ts_utc), PAYLOAD_TS_FORMAT)
+    return F.concat(ntz_text(device_local(ts_utc)), F.lit("Z"))
 
 
 def audit_time_text(ts: str | Column) -> Column:
     """Arrival time as ISO text with exactly six fraction digits."""
-    return F.date_format(_col(ts), AUDIT_TS_FORMAT)
+    return ntz_text(ts, 6)
 
 
 def shift_of_hour(hour: str | Column) -> Column:
@@ -70,18 +101,41 @@ def shift_rank(hour: str | Column) -> Column:
     return expr
 
 
-def epoch_seconds_ntz(seconds: str | Column) -> Column:
-    """Epoch seconds (fractional) to a UTC wall-clock timestamp, truncated to the microsecond."""
-    micros = F.floor(_col(seconds).cast("decimal(38,9)") * F.lit(1_000_000)).cast("long")
-    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+# Arithmetic on TIMESTAMP_NTZ below uses interval subtraction and addition,
+# which work on the wall-clock fields; timestamp_diff and date_trunc go
+# through the session time zone and are off by an hour around its DST gap.
+
+
+def exact_seconds_between(later: str | Column, earlier: str | Column) -> Column:
+    """later - earlier as decimal seconds with six fraction digits, zone-free."""
+    return (_col(later) - _col(earlier)).cast("interval second").cast("decimal(24,6)")
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """later - earlier in seconds as double, microseconds kept."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(1e6)
+    return exact_seconds_between(later, earlier).cast("double")
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp."""
+    return (exact_seconds_between(ts, F.expr(_EPOCH_NTZ)) * F.lit(1_000_000)).cast("long")
+
+
+def from_epoch_micros(micros: str | Column) -> Column:
+    """Wall-clock timestamp ``micros`` microseconds after 1970-01-01 00:00."""
+    m = _col(micros)
+    days = F.floor(m / F.lit(86_400_000_000)).cast("int")
+    rest = (m - days.cast("long") * F.lit(86_400_000_000)).cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+
+
+def epoch_seconds_ntz(seconds: str | Column) -> Column:
+    """Epoch seconds (fractional) to a UTC wall-clock timestamp, truncated to the microsecond."""
+    micros = F.floor(_col(seconds).cast("decimal(38,9)") * F.lit(1_000_000)).cast("long")
+    return from_epoch_micros(micros)
+
 
 
 def wall_clock_instant(ts: str | Column) -> Column:
@@ -91,9 +145,9 @@ def wall_clock_instant(ts: str | Column) -> Column:
     microseconds keeps the result independent of the session time zone, and
     hour windows stay aligned to wall-clock hours.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts)))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def instant_wall_clock(ts: str | Column) -> Column:
     """Inverse of ``wall_clock_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
+    return from_epoch_micros(F.unix_micros(_col(ts)))

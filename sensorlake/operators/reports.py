@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from sensorlake.catalog import AUDIT_TOPICS
 from sensorlake.functions.text import is_blank
-from sensorlake.functions.time import device_local, seconds_between, shift_of_hour, shift_rank
+from sensorlake.functions.time import (
+    device_local,
+    exact_seconds_between,
+    seconds_between,
+    shift_of_hour,
+    shift_rank,
+    trunc_hour,
+    trunc_second,
+)
 from sensorlake.operators.joins import dimension
 from sensorlake.operators.readings import normalized_sensor
 from sensorlake.operators.sequence import with_previous
@@ -22,7 +30,7 @@ from sensorlake.sources.audit import audit_line_parse
 
 
 def _hour(c: str) -> F.Column:
-    return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
+    return trunc_hour(c)
 
 
 def _complete(readings: DataFrame, *cols: str) -> DataFrame:
@@ -98,10 +106,10 @@ def late_arrival_report(readings: DataFrame) -> DataFrame:
     a, e = F.col("arrival_ts"), F.col("event_ts")
     a_day, e_day = F.to_date(a), F.to_date(e)
     later_shift = (a_day > e_day) | ((a_day == e_day) & (shift_rank(F.hour(a)) > shift_rank(F.hour(e))))
-    delay_floor = F.floor(F.timestamp_diff("MICROSECOND", e, a) / F.lit(1_000_000)).cast("long")
+    delay_floor = F.floor(exact_seconds_between(a, e)).cast("long")
     return (r.groupBy("topic", a_day.alias("arrival_date"))
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count(F.when(F.date_trunc("hour", a) > F.date_trunc("hour", e), F.lit(1))).alias("later_hour"),
+                 F.count(F.when(trunc_hour(a) > trunc_hour(e), F.lit(1))).alias("later_hour"),
                  F.count(F.when(later_shift, F.lit(1))).alias("later_shift"),
                  F.count(F.when(a < e, F.lit(1))).alias("early"),
                  F.max(delay_floor).alias("max_delay_s")))
@@ -114,7 +122,7 @@ def station_uptime_daily(ticks: DataFrame) -> DataFrame:
     second step sees at most 86,400 rows per station-day.
     """
     local = device_local("ts")
-    secs = ticks.select("station_id", F.date_trunc("second", local).cast("timestamp_ntz").alias("_s")).distinct()
+    secs = ticks.select("station_id", trunc_second(local).alias("_s")).distinct()
     out = secs.groupBy("station_id", F.to_date("_s").alias("day")).agg(
         F.size(F.collect_set(F.hour("_s"))).alias("active_hours"),
         F.count(F.lit(1)).alias("active_seconds"))
@@ -181,8 +189,10 @@ def stratified_message_sample(messages: DataFrame, fraction: float = 0.01, seed:
 def temp_humidity_correlation(ticks: DataFrame) -> DataFrame:
     """Pearson correlation of temperature and humidity per station over deduplicated valid ticks."""
     t = ticks_dedup(ticks).filter(pair_valid())
-    out = t.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"), F.corr("temperature", "humidity").alias("_c"))
-    return out.select("station_id", "n", F.when(~F.isnan("_c"), F.col("_c")).alias("corr"))
+    x, y = F.col("temperature"), F.col("humidity")
+    # covariance over the product of standard deviations; null for n < 2 or a constant series
+    corr = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return t.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"), corr.alias("corr"))
 
 
 def retired_station_traffic(messages: DataFrame, stations: DataFrame) -> DataFrame:
@@ -274,7 +284,8 @@ def audit_archive_reconciliation(audit_lines: DataFrame, archive_lines: DataFram
              .filter(F.col("topic").isin(*topics) & F.col("arrival_ts").isNotNull())
              .groupBy("topic", _hour("arrival_ts").alias("hour")).agg(F.count(F.lit(1)).alias("audit_lines")))
     arch = with_path_partition(damage_tolerant_scan(archive_lines)).filter(F.col("topic").isin(*topics))
-    arch_hour = F.timestamp_add("HOUR", F.col("hr"), F.col("dt").cast("timestamp_ntz"))
+    d = F.col("dt")
+    arch_hour = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.col("hr"), F.lit(0), F.lit(0))
     arch = arch.groupBy("topic", arch_hour.alias("hour")).agg(F.count(F.lit(1)).alias("archive_lines"))
     out = audit.join(arch, ["topic", "hour"], "full_outer")
     a, b = F.coalesce("audit_lines", F.lit(0)), F.coalesce("archive_lines", F.lit(0))

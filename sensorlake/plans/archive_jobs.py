@@ -35,10 +35,21 @@ def migrated_lines(archive_lines: DataFrame) -> DataFrame:
         .select(*PARTITIONS, "line")
 
 
+def by_folder(lines: DataFrame) -> DataFrame:
+    """Hash-distribute rows by hour folder over the session's shuffle partitions.
+
+    Each folder is then written by one task as one file, and tasks write
+    different folders in parallel, instead of every input task opening a file
+    in every folder it touches.
+    """
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(n, *PARTITIONS)
+
+
 def write_archive(lines: DataFrame, root: str, mode: str = "errorifexists",
                   max_lines_per_file: int | None = MAX_LINES_PER_FILE) -> None:
-    """Write (topic, dt, hr, line) rows as text under topic=/dt=/hr= folders."""
-    w = lines.select("line", *PARTITIONS).withColumnRenamed("line", "value").write.mode(mode)
+    """Write (topic, dt, hr, line) rows as text under topic=/dt=/hr= folders, one file per folder."""
+    w = by_folder(lines.select("line", *PARTITIONS)).withColumnRenamed("line", "value").write.mode(mode)
     if max_lines_per_file:
         w = w.option("maxRecordsPerFile", max_lines_per_file)
     w.partitionBy(*PARTITIONS).text(root)
@@ -79,8 +90,7 @@ class ArchiveTable:
         """Rewrite every hour folder as a single file and switch the table to it."""
         current = self.location()
         new = f"{current.rstrip('/')}-compacted-{uuid.uuid4().hex[:8]}"
-        lines = self.lines().repartition(*PARTITIONS)
-        write_archive(lines, new, max_lines_per_file=None)
+        write_archive(self.lines(), new, max_lines_per_file=None)
         self.register(new)
         return new
 
@@ -89,7 +99,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the archive, then merge each hour folder's files into one; report line counts."""
     base = run_dir(spark, "archive_compaction")
     src = f"{base}/archive"
-    write_archive(migrated_lines(tables.load(spark, data_dir, "archive_lines")), src, max_lines_per_file=1000)
+    write_archive(migrated_lines(tables.load(spark, data_dir, "archive_lines")), src)
     table = ArchiveTable(spark, f"archive_{uuid.uuid4().hex[:12]}")
     table.register(src)
     before = table.lines().groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("lines_before"))

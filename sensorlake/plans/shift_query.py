@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sensorlake.catalog import MEASUREMENT_BY_TOPIC, SHIFT_HOURS, canonical_shift, canonical_topic
 from sensorlake.functions.json import json_number, json_string, parse_object
 from sensorlake.functions.text import is_blank, repaired_utf8
-from sensorlake.functions.time import payload_ts
+from sensorlake.functions.time import ntz_text, payload_ts
 from sensorlake.session import run_dir
 from sensorlake.sources import tables
 from sensorlake.sources.archive import ARCHIVE_ROOT, lines_in_hours, parse_date, read_archive_files
@@ -88,7 +88,7 @@ def export_json(readings: DataFrame) -> DataFrame:
     for f in readings.schema.fields:
         c = F.col(f.name)
         if f.dataType.typeName() in ("timestamp_ntz", "timestamp"):
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+            c = ntz_text(c)
         fields.append(c.alias(f.name))
     return readings.select(F.to_json(F.struct(*fields)).alias("json"))
 
@@ -127,7 +127,7 @@ def report_view(readings: DataFrame) -> DataFrame:
         if f.dataType.typeName() in ("double", "float", "decimal", "integer", "long"):
             c = two_decimals(c.cast("double"))
         elif f.dataType.typeName() in ("timestamp_ntz", "timestamp"):
-            c = F.coalesce(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(""))
+            c = F.coalesce(ntz_text(c), F.lit(""))
         else:
             c = F.coalesce(c.cast("string"), F.lit(""))
         cols.append(c.alias(column_label(f.name)))

@@ -120,5 +120,6 @@ def read_archive_files(spark: SparkSession, root: str, topic: str, date: _dt.dat
 
 def read_partitioned_archive(spark: SparkSession, root: str) -> DataFrame:
     """Lines ``(line, topic, dt, hr)`` of an archive written in topic=/dt=/hr= folders."""
-    return (spark.read.option("basePath", root).schema("value string, topic string, dt date, hr int")
-            .text(root).withColumnRenamed("value", "line"))
+    df = spark.read.option("basePath", root).schema("value string, topic string, dt string, hr string").text(root)
+    return df.select(F.col("value").alias("line"), "topic", F.col("dt").cast("date").alias("dt"),
+                     F.col("hr").cast("int").alias("hr"))
