@@ -56,26 +56,55 @@ def last_valid_at_each_tick(ticks: DataFrame) -> DataFrame:
                       *[F.col(f"_snap.{c}").alias(c) for c in SNAPSHOT_COLUMNS])
 
 
-def _ewma_in_group(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "tick_id"], kind="mergesort")
-        x = pdf["temperature"].to_numpy(dtype="float64")
-        carry = pdf["_carry"].iloc[0]
-        out = np.empty(len(x))
-        s = x[0] if pd.isna(carry) else float(carry)
-        for i, xi in enumerate(x):
-            s = alpha * xi + (1.0 - alpha) * s if (i > 0 or not pd.isna(carry)) else xi
-            out[i] = s
-        return pd.DataFrame({"tick_id": pdf["tick_id"].to_numpy(), "station_id": pdf["station_id"].to_numpy(),
-                             "ts": pdf["ts"].to_numpy(), "temperature": x, "smoothed": out})
+def _ewma_batches(alpha: float):
+    """mapInPandas body: smooth rows sorted by (station_id, _day, ts, tick_id).
+
+    Each (station, day) starts from its carry (the previous day's last
+    smoothed value) or, for a station's first day, from its first value.
+    pandas' grouped ``ewm(adjust=False)`` runs the recurrence for all groups
+    of a batch at once.  The last group of a batch may continue in the next
+    batch, so it is held back and processed with the next one.
+    """
+    keys = ["station_id", "_day"]
+
+    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = ~pdf.duplicated(keys)
+        seeds = pdf.loc[first & pdf["_carry"].notna()].copy()
+        seeds["temperature"] = seeds["_carry"]
+        seeds["_seed"] = True
+        body = pdf.assign(_seed=False)
+        both = pd.concat([seeds, body], ignore_index=True)
+        both["_order"] = np.where(both["_seed"], -1, np.arange(len(both)))
+        both = both.sort_values(keys + ["_order"], kind="mergesort")
+        sm = both.groupby(keys, sort=False)["temperature"].transform(
+            lambda x: x.ewm(alpha=alpha, adjust=False).mean())
+        both["smoothed"] = sm
+        out = both.loc[~both["_seed"]]
+        return out[["tick_id", "station_id", "ts", "temperature", "smoothed"]]
+
+    def run(batches):
+        pending = None
+        for pdf in batches:
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf.iloc[-1][keys]
+            tail = (pdf["station_id"] == last["station_id"]) & (pdf["_day"] == last["_day"])
+            pending = pdf.loc[tail]
+            done = pdf.loc[~tail]
+            if not done.empty:
+                yield smooth(done)
+        if pending is not None and not pending.empty:
+            yield smooth(pending)
     return run
 
 
 def ewma_temperature(ticks: DataFrame, alpha: float = 0.2) -> DataFrame:
     """Exponentially smoothed temperature per station over its deduplicated ticks, in time order.
 
-    s_first = x_first and s_k = alpha * x_k + (1 - alpha) * s_{k-1}.  Each
-    station-day is smoothed in one pandas group; its starting value is the
+    s_first = x_first and s_k = alpha * x_k + (1 - alpha) * s_{k-1}.  Rows are
+    distributed by station-day and smoothed in sorted Arrow batches; a day's starting value is the
     smoothed value at the end of the station's previous day, found by folding
     per-day summaries: a day of n values maps a carry c to
     (1-alpha)^n * c + sum_j alpha (1-alpha)^(n-1-j) x_j, an exact, stable
@@ -108,9 +137,11 @@ def ewma_temperature(ticks: DataFrame, alpha: float = 0.2) -> DataFrame:
 
     carry = days.groupBy("station_id").applyInPandas(
         fold, "station_id long, _day date, _carry double")
-    seeded = t.join(carry, ["station_id", "_day"], "left")
-    return seeded.groupBy("station_id", "_day").applyInPandas(
-        _ewma_in_group(alpha), "tick_id long, station_id long, ts timestamp_ntz, temperature double, smoothed double")
+    seeded = (t.join(carry, ["station_id", "_day"], "left")
+              .repartition("station_id", "_day")
+              .sortWithinPartitions("station_id", "_day", "ts", "tick_id"))
+    return seeded.mapInPandas(
+        _ewma_batches(alpha), "tick_id long, station_id long, ts timestamp_ntz, temperature double, smoothed double")
 
 
 def gas_alert_episodes(readings: DataFrame, max_gap_s: float = 60.0) -> DataFrame:
