@@ -26,7 +26,8 @@ def publish(messages: DataFrame, transport: str = "files", path: str | None = No
     elif transport == "files":
         if path is None:
             raise ValueError("a path is required for the files transport")
-        messages.select(*PUBLISHED_COLUMNS, "payload").write.partitionBy("topic").parquet(path)
+        (messages.select(*PUBLISHED_COLUMNS, "payload").hint("rebalance", "topic")
+         .write.partitionBy("topic").parquet(path))
     else:
         raise ValueError(f"unknown transport {transport!r}")
 

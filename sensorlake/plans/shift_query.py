@@ -132,3 +132,9 @@ def report_view(readings: DataFrame) -> DataFrame:
             c = F.coalesce(c.cast("string"), F.lit(""))
         cols.append(c.alias(column_label(f.name)))
     return readings.select(*cols)
+
+
+def shift_report_view(spark: SparkSession, data_dir: str, topic: str = "temperature", date: str = "2025-03-15",
+                      shift: str = "noche") -> DataFrame:
+    """The shift query's rows in display form: labelled headers, two-decimal numbers, '' for nulls."""
+    return report_view(shift_query(spark, data_dir, topic, date, shift))
