@@ -229,3 +229,17 @@ def archive_hour_scan(spark: SparkSession, data_dir: str, topic: str = "sound",
 def archive_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     from sensorlake.operators.archive import archive_typed_scan as scan
     return scan(tables.load(spark, data_dir, "archive_lines"))
+
+
+# --- models ------------------------------------------------------------------
+
+def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by the shape of their daily temperature, light and sound cycle."""
+    from sensorlake.operators.models import station_profile_clusters as run
+    return run(_ticks(spark, data_dir))
+
+
+def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train per-topic, per-hour norms on the ticks and score every reading message against them."""
+    from sensorlake.operators.models import reading_model, score_readings
+    return score_readings(_readings(spark, data_dir), reading_model(_ticks(spark, data_dir)))
