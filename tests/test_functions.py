@@ -126,3 +126,19 @@ def test_two_decimals(spark, x, want):
 def test_column_label():
     assert column_label("sensor_id") == "Sensor Id"
     assert column_label("temperature_celsius") == "Temperature Celsius"
+
+
+def test_strict_decode_fails_on_any_non_object(spark, tmp_path):
+    import pytest as _pytest
+    from pyspark.errors import PySparkException
+    from sensorlake.plans.messages import strict_json_decode
+    from sensorlake.sources.tables import SCHEMAS
+    import datetime as _dt
+    t = _dt.datetime(2025, 3, 3)
+    good = [(1, "sound", 0, 1, "k", '{"a": 1, "b": 2}', t)]
+    bad = good + [(2, "sound", 0, 2, "k", "not json", t)]
+    spark.createDataFrame(good, SCHEMAS["sensor_messages"]).write.parquet(str(tmp_path / "g" / "sensor_messages.parquet"))
+    spark.createDataFrame(bad, SCHEMAS["sensor_messages"]).write.parquet(str(tmp_path / "b" / "sensor_messages.parquet"))
+    assert [r.key_count for r in strict_json_decode(spark, str(tmp_path / "g")).collect()] == [2]
+    with _pytest.raises(PySparkException):
+        strict_json_decode(spark, str(tmp_path / "b")).count()
