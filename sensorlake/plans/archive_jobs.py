@@ -27,7 +27,7 @@ MAX_LINES_PER_FILE = 5_000_000
 
 
 def migrated_lines(archive_lines: DataFrame) -> DataFrame:
-    """Reference-layout archive lines as (topic, dt, hr, line) with repaired, trimmed text."""
+    """Lines of the `<topic>/<date>--<HH>` archive as (topic, dt, hr, line) with repaired, trimmed text."""
     visible = archive_lines.filter(~is_hidden(F.col("file_path")))
     text = F.regexp_replace(repaired_utf8("raw"), "^\\s+|\\s+\\z", "")
     lines = with_path_partition(visible.select("file_path", text.alias("line")))
@@ -56,7 +56,7 @@ def write_archive(lines: DataFrame, root: str, mode: str = "errorifexists",
 
 
 def archive_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the reference-layout archive into partitioned folders; the source is only read."""
+    """Rewrite the `<topic>/<date>--<HH>` archive into topic=/dt=/hr= folders; the source is only read."""
     out = f"{run_dir(spark, 'archive_layout_migration')}/archive"
     write_archive(migrated_lines(tables.load(spark, data_dir, "archive_lines")), out)
     return read_partitioned_archive(spark, out).select(*PARTITIONS, "line")
