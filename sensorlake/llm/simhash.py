@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -120,19 +120,41 @@ def with_simhash(docs: DataFrame, text: str = "text", output: str = "fingerprint
     return docs.withColumn(output, fingerprint(F.col(text)))
 
 
-def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
-    """Every pair (a, b), a < b, of distinct values in ``fingerprint`` that differ in four bits or fewer."""
+def _bits_apart(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def _with_keys(fingerprints: DataFrame) -> DataFrame:
+    """A row for each join key of each fingerprint."""
 
     @F.pandas_udf(ArrayType(LongType()))
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for values in batches:
             yield pd.Series(join_keys(values.to_numpy()))
 
-    keyed = fingerprints.select("fingerprint", F.explode(keys("fingerprint")).alias("key"))
-    a, b = keyed.alias("x"), keyed.alias("y")
-    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.fingerprint") < F.col("y.fingerprint")) & (
-        F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))) <= MAX_BITS)
-    return a.join(b, near).select(F.col("x.fingerprint").alias("a"), F.col("y.fingerprint").alias("b")).distinct()
+    return fingerprints.withColumn("key", F.explode(keys("fingerprint")))
+
+
+def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
+    """(node, root) of the groups that distinct values in ``fingerprint`` form over links of at most four bits.
+
+    A dense group is never expanded into its pairs.  First each fingerprint is linked to
+    the smallest one under each of its keys, if that is near enough.  Pairs are then
+    compared only under keys where those links have left more than one group.
+    """
+    same_key = Window.partitionBy("key")
+    near = _with_keys(fingerprints.select("fingerprint")).withColumn("least", F.min("fingerprint").over(same_key))
+    near = near.where((F.col("fingerprint") > F.col("least")) & (_bits_apart("fingerprint", "least") <= MAX_BITS))
+    first = connected_components(near.select(F.col("fingerprint").alias("a"), F.col("least").alias("b")))
+    grouped = fingerprints.select("fingerprint").join(first.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = stored(grouped.select("fingerprint", F.coalesce("root", "fingerprint").alias("root")), "simhash-first")
+    mixed = _with_keys(grouped).withColumns({"low": F.min("root").over(same_key), "high": F.max("root").over(same_key)})
+    mixed = stored(mixed.where("low < high").select("fingerprint", "root", "key"), "simhash-mixed")
+    x, y = mixed.alias("x"), mixed.alias("y")
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root"))
+                   & (_bits_apart("x.fingerprint", "y.fingerprint") <= MAX_BITS))
+    joined = pairs.select(F.col("x.root").alias("a"), F.col("y.root").alias("b"))
+    return connected_components(joined.unionAll(first.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,7 +168,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows = stored(with_simhash(rows).select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"), "simhash")
     groups = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "simhash-groups")
-    nodes = connected_components(fingerprint_links(groups)).withColumnRenamed("node", "fingerprint")
+    nodes = linked_fingerprints(groups).withColumnRenamed("node", "fingerprint")
     nodes = stored(nodes.join(groups, "fingerprint"), "simhash-linked")
     reached = nodes.groupBy("root").agg(F.min("smallest").alias("reached"))
     linked = nodes.join(reached, "root").select("fingerprint", "reached")
