@@ -17,15 +17,6 @@ MEASUREMENT_BY_TOPIC: dict[str, str] = {
 }
 READING_TOPICS: tuple[str, ...] = tuple(MEASUREMENT_BY_TOPIC)
 
-# Archive file prefixes per topic, as the archiver names its part files.
-FILE_PREFIX_BY_TOPIC: dict[str, str] = {
-    "temperature": "temp",
-    "humidity": "humid",
-    "pressure": "press",
-    "light": "light",
-    "sound": "sound",
-}
-
 # Topics the audit logger records (one log per topic).
 AUDIT_TOPICS: tuple[str, ...] = ("temperature", "humidity", "pressure")
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # JSON white space around a document.
 _WS = "[ \\t\\r\\n]*"
+# Follows the payload in an array, so that text after its first value cannot go unseen.
+_END = "end of payload"
 _NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
@@ -29,18 +31,22 @@ def parse_object(payload: str | Column) -> Column:
     """Variant of ``payload`` when it is one strict JSON object, else null.
 
     Text that does not parse (including empty, truncated, NaN or repeated
-    keys) and valid JSON that is not an object both give null.  The brace
-    checks reject an object followed by stray text, which the variant parser
-    would otherwise accept.
+    keys) and valid JSON that is not an object both give null, and so does an
+    object followed by anything but white space.
     """
     p = _col(payload)
-    looks_like_object = p.rlike("^" + _WS + "\\{") & p.rlike("\\}" + _WS + "\\z")
-    return F.when(looks_like_object, F.try_parse_json(p))
+    return F.when(p.rlike("^" + _WS + "\\{"), parse_any(p))
 
 
 def parse_any(payload: str | Column) -> Column:
-    """Variant of any strict JSON document, else null."""
-    return F.try_parse_json(_col(payload))
+    """Variant of any strict JSON document, else null.
+
+    The variant parser stops after the first value, so the payload is parsed as
+    the first element of an array whose second one must follow at once.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_type(v: Column, key: str) -> Column:

@@ -132,9 +132,13 @@ def from_epoch_micros(micros: str | Column) -> Column:
 
 
 def epoch_seconds_ntz(seconds: str | Column) -> Column:
-    """Epoch seconds (fractional) to a UTC wall-clock timestamp, truncated to the microsecond."""
-    micros = F.floor(_col(seconds).cast("decimal(38,9)") * F.lit(1_000_000)).cast("long")
-    return from_epoch_micros(micros)
+    """Epoch seconds (fractional) to a UTC wall-clock timestamp, truncated to the microsecond.
+
+    Null for seconds outside the years 1 to 9999.
+    """
+    s = _col(seconds)
+    in_range = F.when((s >= -62_135_596_800) & (s < 253_402_300_800), s)
+    return from_epoch_micros(F.floor(in_range.cast("decimal(21,9)") * F.lit(1_000_000)).cast("long"))
 
 
 

@@ -51,7 +51,7 @@ def measurement_value(v: Column, topic: Column) -> Column:
 
 
 def parse_readings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse message rows (already filtered and deduplicated) into readings.
+    """Parse message rows of the reading topics into readings, one for each row.
 
     Extra message columns named in ``keep`` ride along.  The payload is parsed
     once into a variant column; Spark keeps that projection separate, so the
@@ -71,9 +71,14 @@ def parse_readings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def readings_extract(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed readings, one per distinct message_id of the reading topics."""
-    return parse_readings(reading_messages(messages), keep)
+def readings_extract(messages: DataFrame, keep: tuple[str, ...] = (),
+                     topics: tuple[str, ...] = READING_TOPICS) -> DataFrame:
+    """Typed readings, one per distinct message_id of ``topics``.
+
+    Topics are filtered at the scan, and copies are dropped after parsing, so
+    only narrow typed rows are shuffled, never payloads.
+    """
+    return dedup_messages(parse_readings(messages.filter(F.col("topic").isin(*topics)), keep))
 
 
 def normalized_sensor(sensor_id: str | Column = "sensor_id") -> Column:
@@ -94,15 +99,17 @@ def generic_payload_decode(messages: DataFrame) -> DataFrame:
     """Decode the generic ``{timestamp: epoch seconds, value}`` payload form.
 
     Only objects whose ``timestamp`` and ``value`` are both JSON numbers give a
-    row; the epoch time becomes a UTC wall-clock timestamp.
+    row; the epoch time becomes a UTC wall-clock timestamp.  Numbers that are no
+    time between the years 1 and 9999, such as nanoseconds, give no row.
     """
     base = reading_messages(messages).select("message_id", "topic", parse_object("payload").alias("_v"))
     v = F.col("_v")
     ts_num = F.when(json_number(v, "timestamp").isNotNull(),
-                    F.variant_get(v, "$.timestamp", "decimal(38,9)"))
+                    F.try_variant_get(v, "$.timestamp", "decimal(38,9)"))
     out = base.select("message_id", "topic", ts_num.alias("_secs"), json_number(v, "value").alias("value"))
     return (out.filter(F.col("_secs").isNotNull() & F.col("value").isNotNull())
-            .select("message_id", "topic", epoch_seconds_ntz("_secs").alias("event_utc"), "value"))
+            .select("message_id", "topic", epoch_seconds_ntz("_secs").alias("event_utc"), "value")
+            .filter(F.col("event_utc").isNotNull()))
 
 
 QUARANTINE_REASONS = (
@@ -110,14 +117,11 @@ QUARANTINE_REASONS = (
 )
 
 
-def quarantine_reason(topic: Column, payload: Column) -> Column:
-    """First reason a message cannot become a reading, or null when it can."""
-    any_json = parse_any(payload)
-    obj = parse_object(payload)
-    looks_object = payload.rlike("^[ \\t\\r\\n]*\\{")
-    not_json = any_json.isNull() | (looks_object & obj.isNull())
+def quarantine_reason(topic: Column, parsed: Column) -> Column:
+    """First reason a message, its payload parsed by ``parse_any``, cannot become a reading; null when it can."""
+    obj = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
     return (F.when(~topic.isin(*READING_TOPICS), F.lit("unknown_topic"))
-            .when(not_json, F.lit("not_json"))
+            .when(parsed.isNull(), F.lit("not_json"))
             .when(obj.isNull(), F.lit("not_object"))
             .when(~has_key(obj, "sensor_id") & has_key(obj, "value"), F.lit("generic_form"))
             .when(payload_ts(json_string(obj, "timestamp")).isNull(), F.lit("bad_timestamp"))
@@ -126,10 +130,9 @@ def quarantine_reason(topic: Column, payload: Column) -> Column:
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Distinct messages that cannot become readings, with the first failing reason."""
-    deduped = dedup_messages(messages)
-    return (deduped.select("message_id", "topic",
-                           quarantine_reason(F.col("topic"), F.col("payload")).alias("reason"), "payload")
-            .filter(F.col("reason").isNotNull()))
+    parsed = messages.select("message_id", "topic", "payload", parse_any("payload").alias("_v"))
+    judged = parsed.select("message_id", "topic", quarantine_reason(F.col("topic"), F.col("_v")).alias("reason"), "payload")
+    return dedup_messages(judged.filter(F.col("reason").isNotNull()))
 
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from sensorlake.functions.time import (
     trunc_hour,
     trunc_second,
 )
-from sensorlake.operators.joins import dimension
 from sensorlake.operators.readings import normalized_sensor
 from sensorlake.operators.sequence import with_previous
 from sensorlake.operators.ticks import gas_status, pair_valid, paired_validity_gate, tick_fanout, ticks_dedup
@@ -197,8 +196,8 @@ def temp_humidity_correlation(ticks: DataFrame) -> DataFrame:
 
 def retired_station_traffic(messages: DataFrame, stations: DataFrame) -> DataFrame:
     """Messages that stations sent after their retirement, per station."""
-    retired = dimension(stations.filter(F.col("retired_at").isNotNull())
-                        .select("station_id", "station_code", "retired_at"))
+    retired = (stations.filter(F.col("retired_at").isNotNull())
+               .select("station_id", "station_code", "retired_at"))
     late = (messages.join(retired, messages["msg_key"] == retired["station_code"])
             .filter(F.col("arrival_ts") > F.col("retired_at"))
             .dropDuplicates(["message_id"]))
@@ -216,7 +215,7 @@ def silent_devices(devices: DataFrame, readings: DataFrame) -> DataFrame:
 
 def unknown_sensor_messages(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Readings whose sensor id names no registered device."""
-    known = dimension(devices.select(normalized_sensor().alias("_id")).distinct())
+    known = devices.select(normalized_sensor().alias("_id")).distinct()
     r = readings.filter(F.col("sensor_id").isNotNull()).withColumn("_id", normalized_sensor())
     return r.join(known, "_id", "left_anti").select("message_id", "topic", "sensor_id")
 
@@ -229,7 +228,7 @@ def message_device_join(readings: DataFrame, devices: DataFrame, stations: DataF
     st = stations.select("station_id", "site_name", "tz_name")
     enriched = dev.join(st, "station_id", "left")
     r = readings.withColumn("_id", normalized_sensor())
-    out = r.join(dimension(enriched), "_id", "left")
+    out = r.join(enriched, "_id", "left")
     return out.select("message_id", "topic", "sensor_id", "reading", "station_id", "site_name", "tz_name",
                       "registered_location")
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.catalog import MEASUREMENT_BY_TOPIC, TICK_COLUMN_BY_TOPIC
 from sensorlake.functions.time import device_local, device_stamp
-from sensorlake.operators.joins import dimension
 
 TICK_VALUE_COLUMNS = ("temperature", "humidity", "gas_pin", "light", "sound")
 
@@ -99,7 +98,7 @@ def device_segments(devices: DataFrame) -> DataFrame:
 
 def attach_devices(readings: DataFrame, devices: DataFrame, at: Column) -> DataFrame:
     """Left-join each reading (station_id, topic) to the device in service at time ``at``."""
-    segs = dimension(device_segments(devices)).alias("s")
+    segs = device_segments(devices).alias("s")
     r = readings.withColumn("_at", at).alias("r")
     cond = ((F.col("r.station_id") == F.col("s.station_id")) & (F.col("r.topic") == F.col("s.topic"))
             & (F.col("s.seg_start") <= F.col("r._at"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.catalog import DEFAULT_STATION_ZONE
-from sensorlake.operators.joins import dimension
 
 
 def reading_utc_normalize(readings: DataFrame, stations: DataFrame,
@@ -18,7 +17,7 @@ def reading_utc_normalize(readings: DataFrame, stations: DataFrame,
     ``default_zone``.  ``convert_timezone`` applies each zone's own rules for
     that date and ignores the session time zone.
     """
-    st = dimension(stations.select(F.col("station_code").alias("msg_key"), "tz_name").dropDuplicates(["msg_key"]))
+    st = stations.select(F.col("station_code").alias("msg_key"), "tz_name").dropDuplicates(["msg_key"])
     r = readings.filter(F.col("event_ts").isNotNull()).join(st, "msg_key", "left")
     tz = F.coalesce(F.col("tz_name"), F.lit(default_zone))
     return r.select("message_id", F.col("event_ts").alias("local_ts"),

@@ -63,36 +63,41 @@ def archive_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ArchiveTable:
-    """A partitioned text archive registered as a catalog table whose location can be swapped.
+    """A partitioned text archive registered as a catalog table.
 
-    Compaction writes a complete new version beside the current one and then
-    points the table at it with one ``ALTER TABLE ... SET LOCATION``, so readers
-    see either the old files or the new ones, never both and never none.
+    Compaction writes each hour that has several files as one new file elsewhere, and
+    then points that partition at it with one ``ALTER TABLE ... SET LOCATION``.  Readers
+    see a partition's old files or its new one, never both and never none; hours with a
+    single file are not touched.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name = spark, name
 
     def register(self, location: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(f"CREATE TABLE {self.name} (value STRING, topic STRING, dt DATE, hr INT) "
                        f"USING text PARTITIONED BY (topic, dt, hr) LOCATION '{location}'")
         self.spark.sql(f"MSCK REPAIR TABLE {self.name}")
 
-    def location(self) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").filter("col_name = 'Location'").collect()
-        return rows[0]["data_type"]
-
     def lines(self) -> DataFrame:
         return self.spark.table(self.name).withColumnRenamed("value", "line")
 
-    def compact(self) -> str:
-        """Rewrite every hour folder as a single file and switch the table to it."""
-        current = self.location()
-        new = f"{current.rstrip('/')}-compacted-{uuid.uuid4().hex[:8]}"
-        write_archive(self.lines(), new, max_lines_per_file=None)
-        self.register(new)
-        return new
+    def compact(self, target: str) -> int:
+        """Merge the files of every hour that has more than one into ``target``; returns the number of hours.
+
+        The list of split hours comes to the driver: partition metadata, not data.
+        """
+        files = self.lines().select(*PARTITIONS, F.col("_metadata.file_path").alias("file")).distinct()
+        split = files.groupBy(*PARTITIONS).agg(F.count("*").alias("files")).filter("files > 1").drop("files")
+        hours = split.collect()
+        if hours:
+            listed = self.spark.createDataFrame(hours, split.schema)
+            write_archive(self.lines().join(F.broadcast(listed), PARTITIONS), target, max_lines_per_file=None)
+        for h in hours:
+            self.spark.sql(f"ALTER TABLE {self.name} PARTITION (topic='{h.topic}', dt=DATE'{h.dt}', hr={h.hr}) "
+                           f"SET LOCATION '{target}/topic={h.topic}/dt={h.dt}/hr={h.hr}'")
+        self.spark.catalog.refreshTable(self.name)
+        return len(hours)
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +109,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table.register(src)
     before = table.lines().groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("lines_before"))
     before.write.parquet(f"{base}/before")
-    table.compact()
+    table.compact(f"{base}/compacted")
     after = (table.lines().withColumn("_f", F.col("_metadata.file_path")).groupBy(*PARTITIONS)
              .agg(F.count(F.lit(1)).alias("lines_after"), F.count_distinct("_f").cast("int").alias("files_after")))
     counts = spark.read.parquet(f"{base}/before")

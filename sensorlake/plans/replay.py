@@ -7,7 +7,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.joins import dimension
 from sensorlake.operators.readings import dedup_messages
 
 OFFSET_COLUMNS = ["topic", "kafka_partition", "start_offset"]
@@ -24,7 +23,7 @@ def load_offsets(spark: SparkSession, path: str) -> DataFrame:
 
 def replay_from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Distinct messages at or after their partition's start offset; partitions without a start are skipped."""
-    s = dimension(starts.select(*OFFSET_COLUMNS))
+    s = starts.select(*OFFSET_COLUMNS)
     m = messages.join(s, ["topic", "kafka_partition"]).filter(F.col("kafka_offset") >= F.col("start_offset"))
     return dedup_messages(m).select("message_id", "topic", "kafka_partition", "kafka_offset", "payload")
 

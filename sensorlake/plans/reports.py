@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.catalog import READING_TOPICS
 from sensorlake.operators import analytics, readings as rd, reports, ticks as tk
 from sensorlake.sources import tables
 
@@ -17,8 +18,9 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load(spark, data_dir, "sensor_messages")
 
 
-def _readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return rd.readings_extract(_messages(spark, data_dir), keep)
+def _readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (),
+              topics: tuple[str, ...] = READING_TOPICS) -> DataFrame:
+    return rd.readings_extract(_messages(spark, data_dir), keep, topics)
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def topic_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_noisy_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_noisy_sensors(_readings(spark, data_dir))
+    return reports.top_noisy_sensors(_readings(spark, data_dir, topics=("sound",)))
 
 
 def key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def approx_distinct_sensors_daily(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_sound_percentiles_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_sound_percentiles_hourly(_readings(spark, data_dir))
+    return reports.approx_sound_percentiles_hourly(_readings(spark, data_dir, topics=("sound",)))
 
 
 def stratified_message_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +112,11 @@ def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gas_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.gas_alert_episodes(_readings(spark, data_dir))
+    return analytics.gas_alert_episodes(_readings(spark, data_dir, topics=("pressure",)))
 
 
 def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rolling_zscore_anomalies(_readings(spark, data_dir))
+    return analytics.rolling_zscore_anomalies(_readings(spark, data_dir, topics=("sound",)))
 
 
 def reading_utc_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
