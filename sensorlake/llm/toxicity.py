@@ -212,13 +212,19 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    The fit uses a bounded sample: of each class the FIT_DOCS documents that come first
-    by a hash of their id, without texts above FIT_CHARS characters.
+    The fit uses a bounded sample: by a hash of the id, about FIT_DOCS labelled documents
+    of each class, without texts above FIT_CHARS characters.  Ids are drawn from the
+    labels alone, so only the sampled texts leave their tasks.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", "text").where(F.length("text") <= FIT_CHARS).join(known, "doc_id")
-    sample = [row for label in (0, 1) for row in rows.where(F.col("toxic") == label)
-              .orderBy(F.xxhash64("doc_id"), "text").limit(FIT_DOCS).collect()]
+    sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    drawn = [known.where((F.col("toxic") == label) & (place < FIT_DOCS / sizes[label])) for label in (0, 1) if label in sizes]
+    if not drawn:
+        return fit([], [])
+    ids = drawn[0] if len(drawn) == 1 else drawn[0].unionAll(drawn[1])
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").where(F.length("text") <= FIT_CHARS)
+    sample = rows.select("text", "toxic").collect()
     return fit([row["text"] for row in sample], [row["toxic"] for row in sample])
 
 
