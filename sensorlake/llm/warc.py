@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.llm.store import stored
+
 BREAK = "\r\n"
 RECORD_END = BREAK * 2
 MIN_REVISIT_BYTES = 100
@@ -32,7 +34,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     headed = records.withColumns({"payload_bytes": F.octet_length(payload).cast("long"), "payload_digest": F.sha2(payload, 256)})
     originals = headed.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES).groupBy("payload_digest").agg(
         F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    joined = headed.join(originals, "payload_digest", "left")
+    joined = headed.join(stored(originals, "warc-originals"), "payload_digest", "left")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     return joined.withColumns({"record_type": F.when(revisit, "revisit").otherwise("response"),
                                "refers_to": F.when(revisit, F.col("original"))}).drop("original")
