@@ -35,24 +35,29 @@ def migrated_lines(archive_lines: DataFrame) -> DataFrame:
         .select(*PARTITIONS, "line")
 
 
-def by_folder(lines: DataFrame) -> DataFrame:
-    """Hash-distribute rows by hour folder over the session's shuffle partitions.
+def by_folder(lines: DataFrame, writers: int = 1) -> DataFrame:
+    """Hash-distribute rows by hour folder, each folder over up to ``writers`` tasks.
 
-    Each folder is then written by one task as one file, and tasks write
-    different folders in parallel, instead of every input task opening a file
-    in every folder it touches.
+    Tasks write different folders in parallel, instead of every input task opening a
+    file in every folder it touches.  A line's task follows from its text, so a task
+    that is run again writes the same lines.
     """
     n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(n, *PARTITIONS)
+    return lines.repartition(n, *PARTITIONS, F.pmod(F.xxhash64("line"), F.lit(writers)))
 
 
-def write_archive(lines: DataFrame, root: str, mode: str = "errorifexists",
-                  max_lines_per_file: int | None = MAX_LINES_PER_FILE) -> None:
-    """Write (topic, dt, hr, line) rows as text under topic=/dt=/hr= folders, one file per folder."""
-    w = by_folder(lines.select("line", *PARTITIONS)).withColumnRenamed("line", "value").write.mode(mode)
-    if max_lines_per_file:
-        w = w.option("maxRecordsPerFile", max_lines_per_file)
-    w.partitionBy(*PARTITIONS).text(root)
+def write_archive(lines: DataFrame, root: str, mode: str = "errorifexists", one_file: bool = False) -> None:
+    """Write (topic, dt, hr, line) rows as text under topic=/dt=/hr= folders.
+
+    A small hour becomes one file, and Spark splits a large one by size over several
+    tasks, unless ``one_file`` asks for a single file whatever its size.
+    """
+    lines = lines.select("line", *PARTITIONS)
+    placed = by_folder(lines) if one_file else lines.hint("rebalance", *PARTITIONS)
+    writer = placed.withColumnRenamed("line", "value").write.mode(mode)
+    if not one_file:
+        writer = writer.option("maxRecordsPerFile", MAX_LINES_PER_FILE)
+    writer.partitionBy(*PARTITIONS).text(root)
 
 
 def archive_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +97,7 @@ class ArchiveTable:
         hours = split.collect()
         if hours:
             listed = self.spark.createDataFrame(hours, split.schema)
-            write_archive(self.lines().join(F.broadcast(listed), PARTITIONS), target, max_lines_per_file=None)
+            write_archive(self.lines().join(F.broadcast(listed), PARTITIONS), target, one_file=True)
         for h in hours:
             self.spark.sql(f"ALTER TABLE {self.name} PARTITION (topic='{h.topic}', dt=DATE'{h.dt}', hr={h.hr}) "
                            f"SET LOCATION '{target}/topic={h.topic}/dt={h.dt}/hr={h.hr}'")

@@ -106,13 +106,13 @@ def read_archive_files(spark: SparkSession, root: str, topic: str, date: _dt.dat
     """Text lines ``(file_path, line)`` of hour folders of an archive on disk.
 
     One scan over a brace glob of the wanted folders; hidden files are skipped
-    by Spark's file listing.  Missing folders are ignored, and no folder at all
-    gives an empty result with the same columns.
+    by Spark's file listing, and files that cannot be read are passed over.  Missing
+    folders are ignored, and no folder at all gives an empty result with the same columns.
     """
     hour_set = ",".join(f"{h:02d}" for h in hours)
     pattern = f"{root.rstrip('/')}/{topic}/{date.isoformat()}--{{{hour_set}}}/*"
     try:
-        df = spark.read.text(pattern)
+        df = spark.read.option("ignoreCorruptFiles", True).option("ignoreMissingFiles", True).text(pattern)
     except AnalysisException:
         return spark.createDataFrame([], "file_path string, line string")
     return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.json import parse_object
 from sensorlake.operators import readings as rd
+from sensorlake.operators import reports
 from sensorlake.plans import archive_jobs as aj
 from sensorlake.plans import messages as ms
 from sensorlake.plans import warehouse as wh
+from sensorlake.sources.archive import read_archive_files
+from sensorlake.sources.audit import read_audit_logs
 from sensorlake.sources.kafka import kafka_options
 from sensorlake.sources.tables import SCHEMAS
 from sensorlake.streaming import jobs
@@ -107,3 +110,55 @@ def test_compaction_merges_split_hours_only(spark, tmp_path):
 def test_kafka_options_name_topics_and_offsets():
     got = kafka_options("broker:9092", ("light", "sound"), '{"light":{"0":5}}')
     assert got["subscribe"] == "light,sound" and got["startingOffsets"] == '{"light":{"0":5}}'
+
+
+def test_a_busy_hour_is_archived_by_several_tasks(spark, tmp_path):
+    payloads = [(i, "light", _payload(12, i, "light")) for i in range(400)]
+    _messages(spark, payloads).write.parquet(str(tmp_path / "in"))
+    source = spark.readStream.schema(_messages(spark, payloads[:1]).schema).parquet(str(tmp_path / "in"))
+    jobs.start_archiver(source, str(tmp_path / "out"), str(tmp_path / "check"))
+    lines = spark.read.text(str(tmp_path / "out")).select("value", F.col("_metadata.file_path").alias("f")).collect()
+    assert len({r.value for r in lines}) == len(lines) == 400
+    assert len({r.f for r in lines}) > 1
+
+
+def test_every_topic_is_in_the_sample(spark):
+    rows = [(i, f"topic-{i % 20}", "{}") for i in range(2000)] * 2
+    got = reports.stratified_message_sample(_messages(spark, rows)).collect()
+    assert {r.topic for r in got} == {f"topic-{i}" for i in range(20)}
+    assert len({r.message_id for r in got}) == len(got) < 60
+
+
+def test_log_lines_are_numbered_across_blocks(spark, tmp_path):
+    wanted = {}
+    for name in ("light", "sound"):
+        wanted[name] = [f"2025-03-03T12:00:00 | {name} | {i}\r{i}" for i in range(500)]
+        (tmp_path / f"{name}_data.txt").write_bytes("\n".join(wanted[name]).encode() + b"\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_audit_logs(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, lines in wanted.items():
+        mine = sorted((r.line_no, r.value) for r in got if r.log_file.endswith(f"{name}_data.txt"))
+        assert mine == list(enumerate(lines, 1))
+
+
+def test_unreadable_archive_files_are_passed_over(spark, tmp_path):
+    folder = tmp_path / "light" / "2025-03-03--12"
+    folder.mkdir(parents=True)
+    (folder / "a.txt").write_text("one\ntwo\n")
+    (folder / "b.txt.gz").write_bytes(b"made up for the test: no gzip data")
+    got = read_archive_files(spark, str(tmp_path), "light", dt.date(2025, 3, 3), range(12, 14))
+    assert sorted(r.line for r in got.collect()) == ["one", "two"]
+
+
+def test_log_files_load_into_their_tables(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "humidity_data.txt").write_text("2025-03-03T12:00:00 | humidity | a | b\n")
+    (logs / "kafka_data.txt").write_text("2025-03-03T12:00:00 | pressure | c\n2025-03-03T12:00:00 | light | d\n")
+    database = f"logs_{uuid.uuid4().hex[:8]}"
+    wh.load_log_files(spark, str(logs), str(tmp_path / "tables"), database)
+    got = sorted((r.table_name, r.value) for r in wh.read_tables(spark, database).collect())
+    assert got == [("humidity", "a | b"), ("pressure", "c")]

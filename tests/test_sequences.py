@@ -84,6 +84,21 @@ def test_ewma_matches_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_ewma_carries_on_across_batches_of_one_busy_hour(spark):
+    rows = [(i, 1, BASE + dt.timedelta(seconds=i), float(i * 7 % 23), 50.0, 0, 1.5, 2.5) for i in range(5000)]
+    rows.append((9999, 2, BASE, 4.0, 50.0, 0, 1.5, 2.5))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    try:
+        got = {r.tick_id: r.smoothed for r in analytics.ewma_temperature(ticks_df(spark, rows)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    smoothed = rows[0][3]
+    for row in rows[:-1]:
+        smoothed = 0.2 * row[3] + 0.8 * smoothed
+        assert abs(got[row[0]] - smoothed) < 1e-9
+    assert got[9999] == 4.0 and len(got) == len(rows)
+
+
 def test_last_valid_at_each_tick_matches_brute_force(spark):
     rows = made_up_ticks(seed=5)
     got = {r.tick_id: r.source_tick_id for r in analytics.last_valid_at_each_tick(ticks_df(spark, rows)).collect()}
