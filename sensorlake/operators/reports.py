@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.catalog import AUDIT_TOPICS
+from sensorlake.catalog import AUDIT_TOPICS, READING_TOPICS
+from sensorlake.functions.json import parse_any
 from sensorlake.functions.text import is_blank
 from sensorlake.functions.time import (
     device_local,
@@ -21,9 +22,16 @@ from sensorlake.functions.time import (
     trunc_hour,
     trunc_second,
 )
-from sensorlake.operators.readings import normalized_sensor
+from sensorlake.operators.readings import dedup_messages, normalized_sensor, quarantine_reason
 from sensorlake.operators.sequence import with_previous
-from sensorlake.operators.ticks import gas_status, pair_valid, paired_validity_gate, tick_fanout, ticks_dedup
+from sensorlake.operators.ticks import (
+    attach_devices,
+    gas_status,
+    pair_valid,
+    paired_validity_gate,
+    tick_fanout,
+    ticks_dedup,
+)
 from sensorlake.sources.archive import damage_tolerant_scan, is_hidden, with_path_partition
 from sensorlake.sources.audit import audit_line_parse
 
@@ -306,3 +314,26 @@ def archive_partition_inventory(archive_lines: DataFrame) -> DataFrame:
         F.count(F.when(is_hidden(F.col("file_path")), F.lit(1))).alias("hidden_files"),
         F.sum("lines").alias("lines"), F.sum("blank_lines").alias("blank_lines"),
         F.sum("bad_utf8_lines").alias("bad_utf8_lines"))
+
+
+def firmware_fault_rates(messages: DataFrame, devices: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per topic and firmware release, the share of messages that cannot become readings.
+
+    A message's sender is the device in service at its arrival, at the station that the
+    message key names.  A release is the firmware up to its first point; devices without a
+    known firmware form a group of their own.  Payloads are judged before copies are
+    dropped, so they are not shuffled.
+    """
+    sent = messages.filter(F.col("topic").isin(*READING_TOPICS) & F.col("msg_key").isNotNull())
+    sent = sent.select("message_id", "topic", "msg_key", "arrival_ts", parse_any("payload").alias("_v"))
+    faulty = quarantine_reason(F.col("topic"), F.col("_v")).isNotNull()
+    judged = dedup_messages(sent.select("message_id", "topic", F.col("msg_key").alias("station_id"), "arrival_ts",
+                                        faulty.alias("faulty")))
+    # messages name stations by code, so the devices' stations are named by code here too
+    codes = stations.select("station_id", "station_code").distinct()
+    coded = devices.join(codes, "station_id").withColumn("station_id", F.col("station_code"))
+    senders = attach_devices(judged, coded, F.col("arrival_ts"), ("sensor_id", "firmware"))
+    release = F.substring_index("firmware", ".", 1)
+    counts = senders.filter(F.col("sensor_id").isNotNull()).groupBy("topic", release.alias("firmware_release")).agg(
+        F.count("*").alias("messages"), F.count_if("faulty").alias("faulty"))
+    return counts.withColumn("fault_rate", F.col("faulty") / F.col("messages"))

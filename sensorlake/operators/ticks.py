@@ -69,8 +69,11 @@ def local_time_stamp(ticks: DataFrame) -> DataFrame:
     return ticks.select("tick_id", device_stamp("ts").alias("stamp"))
 
 
-def device_segments(devices: DataFrame) -> DataFrame:
-    """Per (station_id, topic), time segments with one device in service each.
+DEVICE_FIELDS = ("sensor_id", "location", "device_type")
+
+
+def device_segments(devices: DataFrame, fields: tuple[str, ...] = DEVICE_FIELDS) -> DataFrame:
+    """Per (station_id, topic), time segments with one device in service each, described by ``fields``.
 
     Segment bounds are all installation and removal times; within a segment
     the set of devices in service is fixed, and the one with the latest
@@ -86,25 +89,25 @@ def device_segments(devices: DataFrame) -> DataFrame:
               .distinct())
     w = Window.partitionBy(*key).orderBy("seg_start")
     segs = bounds.withColumn("seg_end", F.lead("seg_start").over(w))
-    d = devices.select(*key, "sensor_id", "location", "device_type", "installed_at", "removed_at")
+    d = devices.select(*key, "sensor_id", F.struct(*fields).alias("d"), "installed_at", "removed_at")
     cand = segs.join(d, key).filter(
         (F.col("installed_at") <= F.col("seg_start"))
         & (F.col("removed_at").isNull() | (F.col("seg_start") < F.col("removed_at"))))
-    best = F.max_by(F.struct("sensor_id", "location", "device_type"),
-                    F.struct("installed_at", "sensor_id"))
+    best = F.max_by("d", F.struct("installed_at", "sensor_id"))
     return (cand.groupBy(*key, "seg_start", "seg_end").agg(best.alias("d"))
-            .select(*key, "seg_start", "seg_end", "d.sensor_id", "d.location", "d.device_type"))
+            .select(*key, "seg_start", "seg_end", *[f"d.{f}" for f in fields]))
 
 
-def attach_devices(readings: DataFrame, devices: DataFrame, at: Column) -> DataFrame:
+def attach_devices(readings: DataFrame, devices: DataFrame, at: Column,
+                   fields: tuple[str, ...] = DEVICE_FIELDS) -> DataFrame:
     """Left-join each reading (station_id, topic) to the device in service at time ``at``."""
-    segs = device_segments(devices).alias("s")
+    segs = device_segments(devices, fields).alias("s")
     r = readings.withColumn("_at", at).alias("r")
     cond = ((F.col("r.station_id") == F.col("s.station_id")) & (F.col("r.topic") == F.col("s.topic"))
             & (F.col("s.seg_start") <= F.col("r._at"))
             & (F.col("s.seg_end").isNull() | (F.col("r._at") < F.col("s.seg_end"))))
     joined = r.join(segs, cond, "left")
-    return joined.select("r.*", "s.sensor_id", "s.location", "s.device_type").drop("_at")
+    return joined.select("r.*", *[f"s.{f}" for f in fields]).drop("_at")
 
 
 def device_enrichment(ticks: DataFrame, devices: DataFrame) -> DataFrame:

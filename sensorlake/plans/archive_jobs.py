@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sensorlake.catalog import AUDIT_TOPICS
-from sensorlake.functions.json import normalized_text
+from sensorlake.functions.json import json_string, normalized_text, parse_object
 from sensorlake.functions.text import repaired_utf8
+from sensorlake.operators.readings import normalized_sensor
 from sensorlake.session import run_dir
 from sensorlake.sources import tables
 from sensorlake.sources.archive import is_hidden, read_partitioned_archive, with_path_partition
@@ -98,11 +99,42 @@ class ArchiveTable:
         if hours:
             listed = self.spark.createDataFrame(hours, split.schema)
             write_archive(self.lines().join(F.broadcast(listed), PARTITIONS), target, one_file=True)
+        self._move(hours, target)
+        return len(hours)
+
+    def withdraw(self, sensors: DataFrame, target: str) -> DataFrame:
+        """Take out every line that a sensor in ``sensors`` (sensor) reported; returns withdrawn lines per partition.
+
+        Only partitions that hold such lines are written again, under ``target``, and each
+        changes over at once, as in compaction.  A partition left without lines is dropped.
+        The old files stay until their owner removes them.
+        """
+        reported = json_string(parse_object("line"), "sensor_id")
+        tagged = self.lines().withColumn("sensor", normalized_sensor(reported))
+        counts = tagged.join(sensors, "sensor", "left_semi").groupBy(*PARTITIONS).agg(F.count("*").alias("withdrawn"))
+        counts.write.parquet(f"{target}/withdrawn")
+        counts = self.spark.read.parquet(f"{target}/withdrawn")
+        left = tagged.join(sensors, "sensor", "left_anti").join(counts, PARTITIONS, "left_semi")
+        write_archive(left, f"{target}/archive")
+        written = existing_partitions(self.spark, f"{target}/archive")
+        kept = [] if written is None else counts.join(written, PARTITIONS, "left_semi").collect()
+        self._move(kept, f"{target}/archive")
+        for h in counts.collect():
+            if (h.topic, h.dt, h.hr) not in {(k.topic, k.dt, k.hr) for k in kept}:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP PARTITION ({_partition(h)})")
+        self.spark.catalog.refreshTable(self.name)
+        return counts
+
+    def _move(self, hours: list[Row], root: str) -> None:
+        """Point the partitions of ``hours`` at their folders under ``root``."""
         for h in hours:
-            self.spark.sql(f"ALTER TABLE {self.name} PARTITION (topic='{h.topic}', dt=DATE'{h.dt}', hr={h.hr}) "
-                           f"SET LOCATION '{target}/topic={h.topic}/dt={h.dt}/hr={h.hr}'")
+            self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({_partition(h)}) "
+                           f"SET LOCATION '{root}/topic={h.topic}/dt={h.dt}/hr={h.hr}'")
         self.spark.catalog.refreshTable(self.name)
-        return len(hours)
+
+
+def _partition(hour: Row) -> str:
+    return f"topic='{hour.topic}', dt=DATE'{hour.dt}', hr={hour.hr}"
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +156,17 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("files_after", F.lit(0)).alias("files_after"))
 
 
+def archive_station_withdrawal(spark: SparkSession, data_dir: str, station_id: int = 1000) -> DataFrame:
+    """Withdraw all that one station's devices, past ones included, reported; returns the lines left."""
+    base = run_dir(spark, "archive_withdrawal")
+    write_archive(migrated_lines(tables.load(spark, data_dir, "archive_lines")), f"{base}/archive")
+    table = ArchiveTable(spark, f"archive_{uuid.uuid4().hex[:12]}")
+    table.register(f"{base}/archive")
+    devices = tables.load(spark, data_dir, "devices").filter(F.col("station_id") == station_id)
+    table.withdraw(devices.select(normalized_sensor().alias("sensor")).distinct(), f"{base}/rewritten")
+    return table.lines().select(*PARTITIONS, "line")
+
+
 def existing_partitions(spark: SparkSession, root: str) -> DataFrame | None:
     """(topic, dt, hr) folders already present under ``root``, listed without reading file contents."""
     try:

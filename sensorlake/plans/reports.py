@@ -6,11 +6,14 @@ collected.  Readings are parsed inside each job from ``sensor_messages``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.catalog import READING_TOPICS
-from sensorlake.operators import analytics, readings as rd, reports, ticks as tk
+from sensorlake.operators import analytics, readings as rd, reports, series, ticks as tk
+from sensorlake.session import run_dir
 from sensorlake.sources import tables
 
 
@@ -125,6 +128,17 @@ def reading_utc_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(_readings(spark, data_dir, ("msg_key",)), tables.load(spark, data_dir, "stations"))
 
 
+def sliding_sound_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-minute sound levels per sensor, every five minutes."""
+    return series.sliding_average(_readings(spark, data_dir, topics=("sound",)))
+
+
+def firmware_fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which firmware releases send unusually many messages that cannot become readings."""
+    return reports.firmware_fault_rates(_messages(spark, data_dir), tables.load(spark, data_dir, "devices"),
+                                        tables.load(spark, data_dir, "stations"))
+
+
 # --- ticks -----------------------------------------------------------------
 
 def paired_validity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +210,11 @@ def ewma_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.ewma_temperature(_ticks(spark, data_dir))
 
 
+def dashboard_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly values per station and topic without gaps, weighted by how long each value held."""
+    return series.held_hourly_series(_ticks(spark, data_dir))
+
+
 # --- logs and archive ------------------------------------------------------
 
 def audit_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,3 +264,11 @@ def reading_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train per-topic, per-hour norms on the ticks and score every reading message against them."""
     from sensorlake.operators.models import reading_model, score_readings
     return score_readings(_readings(spark, data_dir), reading_model(_ticks(spark, data_dir)))
+
+
+def hourly_reading_forecast(spark: SparkSession, data_dir: str, start: _dt.datetime = _dt.datetime(2025, 3, 24)) -> DataFrame:
+    """Learn each topic's daily course before ``start``, save it, and forecast the week from there with it."""
+    readings = _readings(spark, data_dir, topics=("temperature", "humidity", "light", "sound"))
+    saved = f"{run_dir(spark, 'hourly_forecast')}/course"
+    series.learn_daily_course(readings, start).write.parquet(saved)
+    return series.forecast_hours(spark.read.parquet(saved), readings, start)

@@ -18,7 +18,7 @@ from sensorlake.catalog import MEASUREMENT_BY_TOPIC, SHIFT_HOURS, canonical_shif
 from sensorlake.functions.json import json_number, json_string, parse_object
 from sensorlake.functions.text import is_blank, repaired_utf8
 from sensorlake.functions.time import ntz_text, payload_ts
-from sensorlake.session import run_dir
+from sensorlake.session import read_table, run_dir
 from sensorlake.sources import tables
 from sensorlake.sources.archive import ARCHIVE_ROOT, lines_in_hours, parse_date, read_archive_files
 
@@ -109,18 +109,29 @@ def column_label(name: str) -> str:
 def two_decimals(x: Column) -> Column:
     """Number as text with two decimals, rounding the exact binary value, ties away from zero.
 
-    ``format_number`` rounds half-even on the decimal expansion; an exact
-    binary tie (x * 8 odd integer... i.e. x*100 ends in .5 exactly) must go
-    away from zero, which ``format_string('%.2f')`` does.  Missing values
-    become ''.
+    The fraction is cut in two parts whose hundredfold is exact, so no rounding happens
+    before the last one.  From 1e21 on, the fewest digits that read back as the number are
+    shown with an exponent.  Missing values become ''.
     """
-    tie = (F.pmod(x * 8, F.lit(2.0)) == 1.0)
-    plain = F.regexp_replace(F.format_number(x, 2), ",", "")
-    return F.coalesce(F.when(tie, F.format_string("%.2f", x)).otherwise(plain), F.lit(""))
-
-
-def report_view(readings: DataFrame) -> DataFrame:
-    """The readings as a display table: labelled headers, numbers to two decimals, '' for nulls."""
+    size = F.abs(x)
+    rest = F.when(size < float(1 << 53), size - F.floor(size)).otherwise(0.0)
+    high = F.floor(rest * float(1 << 26)) / float(1 << 26)
+    below = F.floor(high * 100)
+    up = (rest - high) * 100 >= 0.5 - (high * 100 - below)
+    cents = below + up.cast("long")
+    millions = F.floor((size - rest) / float(1 << 20))
+    units = (size - rest - millions * float(1 << 20)).try_cast("long") + F.floor(cents / 100)
+    whole = millions.try_cast("decimal(16,0)") * F.lit(1 << 20) + units
+    plain = F.concat(F.when(x < 0, "-").otherwise(""), whole.cast("decimal(22,0)").cast("string"), F.lit("."),
+                     F.lpad((cents % 100).cast("string"), 2, "0"))
+    digits = [F.format_string(f"%.{n}e", x) for n in range(17)]
+    shortest = F.coalesce(*[F.when(d.cast("double") == x, d) for d in digits])
+    odd = F.isnan(x) | (size == float("inf"))
+    return F.when(x.isNull(), "").when(odd, x.cast("string")).when(size >= 1e21, shortest).otherwise(plain)
+
+
+def shown_columns(readings: DataFrame) -> list[Column]:
+    """Each column as display text under its label: numbers to two decimals, '' for nulls."""
     cols = []
     for f in readings.schema.fields:
         c = F.col(f.name)
@@ -131,10 +142,26 @@ def report_view(readings: DataFrame) -> DataFrame:
         else:
             c = F.coalesce(c.cast("string"), F.lit(""))
         cols.append(c.alias(column_label(f.name)))
-    return readings.select(*cols)
+    return cols
+
+
+def report_view(readings: DataFrame) -> DataFrame:
+    """The readings as a display table."""
+    return readings.select(*shown_columns(readings))
 
 
 def shift_report_view(spark: SparkSession, data_dir: str, topic: str = "temperature", date: str = "2025-03-15",
                       shift: str = "noche") -> DataFrame:
     """The shift query's rows in display form: labelled headers, two-decimal numbers, '' for nulls."""
     return report_view(shift_query(spark, data_dir, topic, date, shift))
+
+
+def report_cells(rows: DataFrame, key: str) -> DataFrame:
+    """(key, label, text): every cell of ``rows`` but the key's, as the display table shows it."""
+    cells = rows.select(key, *shown_columns(rows.drop(key)))
+    return cells.unpivot(key, cells.columns[1:], "label", "text")
+
+
+def report_view_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report rows as the labels and texts of the monitoring table."""
+    return report_cells(read_table(spark, data_dir, "report_rows"), "row_id")
