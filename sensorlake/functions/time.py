@@ -6,6 +6,8 @@ depends on the Spark session time zone.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def payload_ts(text: str | Column) -> Column:
     return F.when(t.rlike(_PAYLOAD_TS_RE), F.substring(t, 1, 19).try_cast("timestamp_ntz"))
 
 
+def wall_clock(value: _dt.datetime) -> Column:
+    """A Python wall-clock time as a TIMESTAMP_NTZ literal, whatever the session's and the process's zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def iso_local_ts(text: str | Column) -> Column:
     """Parse ISO 'yyyy-MM-ddTHH:mm:ss[.f]' as wall-clock time; anything else is null."""
     t = _col(text)

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.time import device_local, epoch_micros, from_epoch_micros, trunc_hour
+from sensorlake.functions.time import device_local, epoch_micros, from_epoch_micros, trunc_hour, wall_clock
 from sensorlake.operators.readings import normalized_sensor
 from sensorlake.operators.ticks import tick_fanout
 
@@ -71,7 +71,7 @@ def learn_daily_course(readings: DataFrame, before: _dt.datetime) -> DataFrame:
     An hour of day without readings takes the mean of all the topic's readings.  Readings
     are summed to one row per topic and hour of day, so the model is small at any scale.
     """
-    past = readings.filter((F.col("event_ts") < F.lit(before).cast("timestamp_ntz")) & F.col("reading").isNotNull())
+    past = readings.filter((F.col("event_ts") < wall_clock(before)) & F.col("reading").isNotNull())
     sums = past.groupBy("topic", F.hour("event_ts").alias("hour_of_day")).agg(
         F.count("*").alias("n"), F.sum("reading").alias("total"))
     overall = sums.groupBy("topic").agg((F.sum("total") / F.sum("n")).alias("mean"))
@@ -82,11 +82,11 @@ def learn_daily_course(readings: DataFrame, before: _dt.datetime) -> DataFrame:
 
 def forecast_hours(course: DataFrame, readings: DataFrame, start: _dt.datetime, hours: int = 168) -> DataFrame:
     """The expected mean of each topic in every hour from ``start``, beside the mean then measured, if any."""
-    first = F.lit(start).cast("timestamp_ntz")
+    first = wall_clock(start)
     after = course.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
     after = after.withColumn("hour", from_epoch_micros(epoch_micros(first) + F.col("i") * F.lit(_HOUR)))
     after = after.filter(F.hour("hour") == F.col("hour_of_day"))
-    end = F.lit(start + _dt.timedelta(hours=hours)).cast("timestamp_ntz")
+    end = wall_clock(start + _dt.timedelta(hours=hours))
     measured = readings.filter((F.col("event_ts") >= first) & (F.col("event_ts") < end))
     measured = measured.groupBy("topic", trunc_hour("event_ts").alias("hour")).agg(F.avg("reading").alias("actual"))
     return after.join(measured, ["topic", "hour"], "left").select("topic", "hour", F.col("expected").alias("forecast"), "actual")

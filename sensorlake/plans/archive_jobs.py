@@ -173,7 +173,7 @@ def existing_partitions(spark: SparkSession, root: str) -> DataFrame | None:
         files = spark.read.format("binaryFile").load(root)
     except AnalysisException:
         return None
-    return files.select(*PARTITIONS).distinct()
+    return files.select(*PARTITIONS).distinct() if "topic" in files.columns else None
 
 
 def backfill_lines(audit_lines: DataFrame, topics: tuple[str, ...] = AUDIT_TOPICS) -> DataFrame:

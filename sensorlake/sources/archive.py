@@ -10,7 +10,13 @@ whose name starts with '.' are in-progress parts and are never read.
 from __future__ import annotations
 
 import datetime as _dt
+import gzip
+import io
+import zlib
+from collections.abc import Iterator
+from itertools import islice
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -43,6 +49,11 @@ def is_hidden(path: Column) -> Column:
     return file_name(path).startswith(".")
 
 
+def path_below(root: str, path: Column) -> Column:
+    """The part of a file's path that follows the folder ``root``."""
+    return F.substring_index(path, root.rstrip("/").removeprefix("file:") + "/", -1)
+
+
 def hour_folder(root: str, topic: str, date: _dt.date, hour: int) -> str:
     return f"{root}/{topic}/{date.isoformat()}--{hour:02d}/"
 
@@ -123,3 +134,34 @@ def read_partitioned_archive(spark: SparkSession, root: str) -> DataFrame:
     df = spark.read.option("basePath", root).schema("value string, topic string, dt string, hr string").text(root)
     return df.select(F.col("value").alias("line"), "topic", F.col("dt").cast("date").alias("dt"),
                      F.col("hr").cast("int").alias("hr"))
+
+
+def recover_archive(spark: SparkSession, root: str, skipped: str) -> DataFrame:
+    """(file_path, line) of the gzipped archive files below ``root`` that can be read to their end.
+
+    The others give no line at all; ``skipped`` receives a table of their paths and errors.
+    Text is repaired and blank lines are dropped, as in ``damage_tolerant_scan``.  A gzip file
+    cannot be split, so one task reads each; it holds the packed bytes and a block of lines.
+    """
+
+    def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """(path, raw, error): the lines of each file that can be read to its end, or one row with the error."""
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    with gzip.open(io.BytesIO(content)) as file:
+                        while file.read(1 << 20):
+                            pass
+                except (EOFError, OSError, zlib.error) as problem:
+                    yield pd.DataFrame({"path": [path], "raw": [None], "error": [f"{type(problem).__name__}: {problem}"]})
+                    continue
+                with gzip.open(io.BytesIO(content)) as file:
+                    while lines := list(islice(file, 10_000)):
+                        yield pd.DataFrame({"path": path, "raw": [line.removesuffix(b"\n") for line in lines], "error": None})
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.gz").load(root)
+    named = files.select(F.regexp_replace(path_below(root, F.col("path")), r"\.gz\z", "").alias("path"), "content")
+    read = named.mapInPandas(unpacked, "path string, raw binary, error string")
+    read.filter("error is not null").select(F.col("path").alias("file_path"), "error").write.parquet(skipped)
+    lines = read.filter("error is null").select(F.col("path").alias("file_path"), repaired_utf8("raw").alias("line"))
+    return lines.filter(~is_blank("line"))

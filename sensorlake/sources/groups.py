@@ -1,0 +1,73 @@
+"""Named consumer groups that keep their place in the topics' log across stops."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from sensorlake.catalog import READING_TOPICS
+from sensorlake.operators.readings import dedup_messages
+from sensorlake.sources.kafka import kafka_options
+
+PARTITION = ["topic", "kafka_partition"]
+
+
+class ConsumerGroup:
+    """Reads message rows of ``topics``, each once, from the earliest or latest offset on.
+
+    Each call of ``poll`` writes the new records as one numbered batch under ``root``, then
+    the next offset of every partition.  A batch counts once its offsets are there; one cut
+    off before that is written again.  A new object of the same name and root goes on where
+    the last one stopped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, topics: tuple[str, ...] = READING_TOPICS,
+                 starting_offsets: str = "earliest"):
+        if starting_offsets not in ("earliest", "latest"):
+            raise ValueError(f"starting offsets are earliest or latest, not {starting_offsets!r}")
+        self.spark, self.name, self.topics, self.starting_offsets = spark, name, topics, starting_offsets
+        self.records_path, self.offsets_path = f"{root}/{name}/records", f"{root}/{name}/offsets"
+
+    def _last_batch(self) -> int:
+        try:
+            return self.spark.read.parquet(self.offsets_path).agg(F.max("batch")).first()[0] or 0
+        except AnalysisException:  # nothing committed yet
+            return 0
+
+    def _offsets(self, batch: int) -> DataFrame:
+        schema = "topic string, kafka_partition int, next_offset long"
+        if batch == 0:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.offsets_path}/batch={batch}")
+
+    def poll(self, log: DataFrame) -> None:
+        """Take what ``log`` (message rows) holds beyond the group's offsets.
+
+        The first poll of a group that starts at the latest offset takes nothing and only
+        notes where the log ends; partitions that are still empty are read from their start.
+        """
+        log = log.filter(F.col("topic").isin(*self.topics))
+        last = self._last_batch()
+        known = self._offsets(last)
+        if last == 0 and self.starting_offsets == "latest":
+            new, seen = log.limit(0), log
+        else:
+            beyond = F.col("next_offset").isNull() | (F.col("kafka_offset") >= F.col("next_offset"))
+            new = seen = dedup_messages(log.join(known, PARTITION, "left").filter(beyond).drop("next_offset"))
+        records = f"{self.records_path}/batch={last + 1}"
+        new.select(log.columns).write.mode("overwrite").parquet(records)
+        if seen is new:
+            seen = self.spark.read.schema(log.schema).parquet(records)
+        ends = seen.select(*PARTITION, (F.col("kafka_offset") + 1).alias("next_offset")).unionByName(known)
+        ends.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset")).coalesce(1).write.mode(
+            "overwrite").parquet(f"{self.offsets_path}/batch={last + 1}")
+
+    def records(self) -> DataFrame:
+        """All records that the group has received."""
+        received = self.spark.read.parquet(self.records_path).filter(F.col("batch") <= self._last_batch())
+        return received.select(F.lit(self.name).alias("group_name"), *[c for c in received.columns if c != "batch"])
+
+    def live_options(self, servers: str) -> dict[str, str]:
+        """The same topics, group and start for Spark's Kafka source."""
+        return kafka_options(servers, self.topics, self.starting_offsets) | {"groupIdPrefix": self.name}
