@@ -1,8 +1,10 @@
 """Main text of web pages from container paths that each host's pages agree on.
 
 A page is read once into text blocks, each with the path of containers around it, such
-as ``body/div.content/article``.  Every page votes for the paths that hold its running
-text, a host's votes are summed in Spark, and its pages are read again with the winner.
+as ``body/div.content/article``.  Every page votes for the deepest path that holds all its
+running text, a host's votes are counted in Spark, and its pages are read again with the
+winner.  So only link lists outside the article are left out besides marked menus,
+adverts and comments.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ MARKUP = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WHITE = re.compile(r"\s+")
+WORDS = re.compile(r"\w")
 #: Elements that hold other blocks, elements that only break text, and elements without an end tag.
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"}
 BREAKS = {"p", "br", "hr", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "table", "tr", "th",
           "thead", "tbody", "blockquote", "pre", "figure", "figcaption", "address", "details", "summary"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements, and words in class, id or role, that mark what is not the article.
 ASIDE = {"head", "nav", "aside", "footer", "header", "form", "button", "select", "iframe", "dialog", "menu"}
@@ -33,32 +37,35 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|header|masthead"
     r"|cookies?|consent|notices?|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended"
     r"|comments?|commentlist|replies|reply|respond|disqus|search|toolbar|pagination|pager|widget\w*)(?:$|[\s_-])", re.I)
-HOLDS = 0.7
+#: Names of an article's own head, which holds its headline.
+ARTICLE_HEAD = re.compile(r"(?<![^\s_-])(?:article|entry|post|story|content)[_-]+header(?![^\s_-])", re.I)
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, int]]:
-    """(path, text, linked characters) of each text block outside navigation, adverts, comments and the like.
+def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
+    """(path, text, whether it is running text) of each text block outside navigation, adverts, comments and the like.
 
-    White space inside a block is one space, and character references are decoded.
+    Headings are running text, and so are blocks with words outside links.  White space inside a block is one space, and character references are decoded.
     Unclosed elements end with the container around them.
     """
     stack: list[tuple[str, str, bool]] = []
     pieces: list[str] = []
-    linked, link, at = 0, False, 0
+    unlinked: list[str] = []
+    heading, link, at = False, False, 0
 
-    def flush() -> Iterator[tuple[str, str, int]]:
-        nonlocal linked
+    def flush() -> Iterator[tuple[str, str, bool]]:
         text = WHITE.sub(" ", html.unescape("".join(pieces))).strip()
-        pieces.clear()
         if text:
-            yield "/".join(step for _, step, _ in stack if step), text, linked
-        linked = 0
+            running = heading or len(unlinked) == len(pieces) or bool(WORDS.search(html.unescape(" ".join(unlinked))))
+            yield "/".join(step for _, step, _ in stack if step), text, running
+        pieces.clear()
+        unlinked.clear()
 
     for match in MARKUP.finditer(page):
         hidden = bool(stack) and stack[-1][2]
         if not hidden and match.start() > at:
             pieces.append(page[at:match.start()])
-            linked += link * (match.start() - at)
+            if not link:
+                unlinked.append(pieces[-1])
         at = match.end()
         if not match[3]:
             continue
@@ -68,6 +75,8 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
         if tag not in CONTAINERS and tag not in BREAKS and tag not in ASIDE:
             continue
         yield from flush()
+        if tag != "br":
+            heading = tag in HEADINGS and not closing
         if closing:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
@@ -77,54 +86,52 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
             names = " ".join("".join(found) for found in NAMES.findall(match[4]))
             aside = tag in ASIDE and not (tag == "header" and any(t == "article" for t, _, _ in stack))
             step = ".".join([tag, *sorted(re.sub(r"\d+", "#", names).lower().split())])
-            stack.append((tag, step, hidden or aside or (tag != "body" and bool(ASIDE_NAMES.search(names)))))
-    if not (stack and stack[-1][2]):
+            stack.append((tag, step, hidden or aside or (tag != "body" and bool(ASIDE_NAMES.search(ARTICLE_HEAD.sub("", names))))))
+    if not (stack and stack[-1][2]) and at < len(page):
         pieces.append(page[at:])
+        if not link:
+            unlinked.append(pieces[-1])
     yield from flush()
 
 
-def container_shares(page: str) -> dict[str, float]:
-    """For each container path, the share of the page's running text inside it; linked text counts against a block."""
-    weights: dict[str, float] = {}
-    total = 0.0
-    for path, text, linked in blocks(page):
-        weight = max(len(text) - 2 * linked, 0)
-        total += weight
-        steps = path.split("/")
-        for depth in range(1, len(steps) + 1):
-            inside = "/".join(steps[:depth])
-            weights[inside] = weights.get(inside, 0.0) + weight
-    return {path: weight / total for path, weight in weights.items() if path and weight} if total else {}
+def _within(at: str, path: str) -> bool:
+    return not path or at == path or at.startswith(path + "/")
+
+
+def text_path(found: list[tuple[str, str, bool]]) -> str | None:
+    """The deepest container path that holds all running text of a page's blocks; None without such text."""
+    running = {path for path, _, is_running in found if is_running}
+    if not running:
+        return None
+    shared = []
+    for steps in zip(*(path.split("/") for path in running)):
+        if len(set(steps)) > 1:
+            break
+        shared.append(steps[0])
+    return "/".join(shared)
 
 
 def extract(page: str, path: str | None) -> str:
-    """The blocks inside ``path``, joined by spaces; the page's own best container where it has no such path."""
+    """The blocks inside ``path``, joined by spaces; inside the page's own text path where ``path`` misses running text."""
     found = list(blocks(page))
-    inside = [text for at, text, _ in found if path and (at == path or at.startswith(path + "/"))]
-    if not inside and found:
-        shares = container_shares(page)
-        held = [p for p, share in shares.items() if share >= HOLDS]
-        own = max(held, key=lambda p: p.count("/"), default="")
-        inside = [text for at, text, _ in found if not own or at == own or at.startswith(own + "/")]
-    return " ".join(inside)
+    if path is None or not all(_within(at, path) for at, _, is_running in found if is_running):
+        path = text_path(found) or ""
+    inside = [text for at, text, _ in found if _within(at, path)]
+    return " ".join(inside or [text for _, text, _ in found])
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """(host, path): the deepest container path that holds most of the text on a host's pages."""
+    """(host, path): the path that holds all running text on most of a host's pages."""
 
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, path, share) for host, page in zip(batch["host"], batch["html"])
-                    for path, share in container_shares(page).items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "share"])
+            paths = [text_path(list(blocks(page))) for page in batch["html"]]
+            yield pd.DataFrame({"host": batch["host"], "path": pd.Series(paths, index=batch.index, dtype=object)})
 
     cast = pages.where("html is not null").select(_host().alias("host"), "html")
-    cast = cast.mapInPandas(votes, "host string, path string, share double")
-    sums = cast.groupBy("host", "path").agg(F.sum("share").alias("share"))
-    top = sums.groupBy("host").agg(F.max("share").alias("top"))
-    depth = F.length(F.regexp_replace("path", "[^/]", ""))
-    winning = sums.join(top, "host").where(F.col("share") >= HOLDS * F.col("top"))
-    return winning.groupBy("host").agg(F.max_by("path", F.struct(depth, "share", "path")).alias("path"))
+    cast = cast.mapInPandas(votes, "host string, path string").where("path is not null")
+    counts = cast.groupBy("host", "path").count()
+    return counts.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
 
 
 def _host() -> F.Column:

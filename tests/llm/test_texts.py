@@ -90,6 +90,19 @@ def test_pages_give_the_article_only(spark):
     assert [got[i] for i in (10, 11, 12, 13)] == ["", "", "plain text", "lone words"]
 
 
+def test_an_article_in_several_containers_is_whole(spark):
+    body = "<p>Long body text. </p>" * 40
+    split = (f'<body><div><a href="/">Home</a>&nbsp;|&nbsp;<a href="/n">News</a></div><article><div class="entry-header"><h1>'
+             f'<a href="/1">Head</a></h1></div><div class="lead">Lead.</div><div class="body">{body}</div></article></body>')
+    flat = f'<body><article><div class="body">{body}</div></article></body>'
+    rows = [(1, "https://a.example/1", split)] + [(n, f"https://b.example/{n}", flat) for n in range(2, 6)] + [
+        (6, "https://b.example/6", split)]
+    got = {r.page_id: r.text for r in html_text.extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = " ".join(["Long body text."] * 40)
+    assert got[1] == got[6] == "Head Lead. " + text and got[2] == text
+
+
 def test_archives_round_trip(spark, tmp_path):
     tricky = "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n" * 5 + "é\n"
     rows = [(5, "u v", tricky), (3, None, tricky), (9, "u", tricky), (1, "u", "short"), (2, "u", "short"), (4, "u", None),
