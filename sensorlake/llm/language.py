@@ -13,12 +13,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.mixing import cut_places
+from sensorlake.llm.store import stored
+
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 KNOWN_WORDS = 1 << 19
 #: Each language gives at most about this many characters to the fit.
 FIT_CHARS = 2_000_000
+#: A language with so many texts gives at least about as many, however long they are.
+FIT_TEXTS = 10
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -97,17 +102,19 @@ def _log_frequencies(by_language: list[Counter]) -> dict[str, tuple[float, ...]]
 def train(docs: DataFrame) -> LanguageModel:
     """A model of ``docs`` (text, lang); rows with a null in either are left out.
 
-    The fit uses a bounded sample of whole texts: of each language, as large a share by
-    a hash of the text as comes to about FIT_CHARS characters.
+    The fit uses a bounded sample: of each language, its distinct texts in the order of
+    a hash until they come to about FIT_CHARS characters.  A long text uses up no more
+    than a FIT_TEXTS-th of those, so every language is learned, and is read up to
+    FIT_CHARS characters.
     """
     rows = docs.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
-    share = F.lit(0.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, F.lit(min(1.0, FIT_CHARS / max(n, 1)))).otherwise(share)
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    place = F.shiftrightunsigned(F.xxhash64("text"), 12) / float(1 << 52)
+    size = F.least(F.length("text"), F.lit(FIT_CHARS // FIT_TEXTS)).cast("long")
+    sizes = stored(rows.select(F.col("lang").alias("k"), place.alias("place"), size.alias("size")).distinct(), "language-sizes")
+    cuts = cut_places(sizes, sizes.select("k").distinct().withColumn("budget", F.lit(float(FIT_CHARS))))
+    drawn = rows.join(F.broadcast(cuts), F.col("lang") == F.col("k")).where(place <= F.col("cut"))
     texts: dict[str, list[str]] = {}
-    for row in rows.where(place < share).distinct().toLocalIterator():
+    for row in drawn.select(F.substring("text", 1, FIT_CHARS).alias("text"), "lang").distinct().toLocalIterator():
         texts.setdefault(row["lang"], []).append(row["text"])
     return fit(texts)
 

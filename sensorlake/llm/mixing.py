@@ -76,7 +76,7 @@ def _large_taken(large: DataFrame) -> DataFrame:
         (F.col("total") * F.col("fraction") - F.col("taken.left")).alias("large_words"))
 
 
-def _cut(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+def cut_places(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """(k, cut): in each source k, the rows placed up to cut hold about its budget of words.
 
     Sums over buckets of places find the bucket in which the budget runs out, and only
@@ -119,7 +119,7 @@ def mix_plan(docs: DataFrame, share: float, weights: tuple[int, ...] = (3, 1, 2)
     large = stored(_large_taken(drawn.where(is_large)), "mix-large")
     known = targets.join(large, "k", "left")
     budget = F.col("target") - F.col("copies") * F.col("source_size") - F.coalesce("large_words", F.lit(0.0))
-    small = _cut(drawn.where(~is_large).select("k", "place", "size"), known.select("k", budget.alias("budget")))
+    small = cut_places(drawn.where(~is_large).select("k", "place", "size"), known.select("k", budget.alias("budget")))
     return stored(known.drop("large_words").join(small, "k", "left"), "mix-plan")
 
 

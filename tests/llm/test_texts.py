@@ -61,6 +61,16 @@ def test_language_backs_off_to_ngrams(docs):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_copies_and_long_texts_hide_no_language(spark, monkeypatch):
+    monkeypatch.setattr(language, "FIT_CHARS", 2000)
+    rows = [("kala kalo kalu mala " * 50, "xx")] * 3000 + [(f"kala mala {i}", "xx") for i in range(5)] + [
+        ("strong string strung " * 50_000, "yy"), ("strong string", "yy")] + [("", "zz"), (None, "yy"), ("a", None)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ["xx", "yy", "zz"]
+    scorer = language.Scorer(model)
+    assert [scorer.predict(text)[0] for text in ("kalamal", "strang")] == ["xx", "yy"]
+
+
 def test_span_hashes_and_common_extensions():
     powers = [fingerprints.Powers(b) for b in fingerprints.BASES]
     text = prose(1, 300) + "é𝄞"
