@@ -100,11 +100,12 @@ def _marginals(emission: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> t
 
 @dataclass
 class ToxicityModel:
-    """Weights of spellings, a bias, and the moves between clean (0) and toxic (1) tokens."""
+    """Weights of spellings, a bias, the moves between clean (0) and toxic (1) tokens, and well supported toxic spellings."""
 
     weights: dict[str, float]
     bias: float
     moves: np.ndarray
+    proven: frozenset[str] = frozenset()
 
     def __post_init__(self):
         self.openings = {s[:3] for s in self.weights if s[0] != "="}
@@ -118,7 +119,8 @@ class ToxicityModel:
         """A score and the toxic spans of every text.
 
         The score is the mean probability of the text's two most suspect tokens, so that
-        one odd word alone condemns no text.  A span is a run of tokens at or above
+        one odd word alone condemns no text.  A toxic word with a proven spelling does, and
+        then its span's probability is the score if that is higher.  A span is a run of tokens at or above
         REJECT_FROM, with code-point offsets.
         """
         emission, owner, starts = _chains(texts, _PerWord(self.emission) if known is None else known)
@@ -127,9 +129,13 @@ class ToxicityModel:
         for text, chances in zip(texts, np.split(toxic, np.searchsorted(owner, np.arange(1, len(texts))))):
             top = np.partition(chances, -2)[-2:] if len(chances) > 1 else chances
             spans = _spans(text, chances) if top.max(initial=0.0) >= REJECT_FROM else []
-            out.append((float(top.sum() / 2), spans))
+            alone = [span["chance"] for span in spans if self._is_proven(text[span["start"]:span["end"]])]
+            out.append((max(float(top.sum() / 2), *alone, 0.0), spans))
         return out
 
+    def _is_proven(self, span: str) -> bool:
+        return any(not self.proven.isdisjoint(spellings(word)) for word in TOKEN.findall(span.lower()))
+
 
 def _spans(text: str, toxic: np.ndarray) -> list[dict]:
     """Runs of toxic tokens.  Offsets refer to ``text`` itself, whose letters may change length in lower case."""
@@ -152,15 +158,20 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict]:
     return spans
 
 
-def label_tokens(texts: list[str], toxic: list[int]) -> set[str]:
-    """Spellings that mark toxic documents: frequent there, and nearly absent from clean ones."""
+def label_tokens(texts: list[str], toxic: list[int]) -> tuple[set[str], frozenset[str]]:
+    """Spellings that mark toxic documents: frequent there, and nearly absent from clean ones.
+
+    The second set holds the proven ones: too frequent for chance among all spellings
+    of a sample, and in no clean document.
+    """
     seen = [Counter(), Counter()]
     for text, label in zip(texts, toxic):
         words = {t for t in TOKEN.findall(text.lower()) if t[0] not in ".!?\n"}
         seen[label].update({s for w in words for s in spellings(w)})
     share = max(sum(toxic), 1) / max(len(toxic), 1)
     surprise = -np.log(share)  # of one more toxic document with the spelling, if it meant nothing
-    return {s for s, n in seen[1].items() if n * surprise > 12 and seen[0][s] <= 0.02 * n}
+    marks = {s for s, n in seen[1].items() if n * surprise > 12 and seen[0][s] <= 0.02 * n}
+    return marks, frozenset(s for s in marks if seen[1][s] * surprise > 20 and not seen[0][s])
 
 
 def _unlike(texts: list[str]) -> list[int]:
@@ -176,7 +187,7 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel:
     """A field fitted to whole documents and their labels; without toxic ones it finds nothing toxic."""
     kept = _unlike(texts)
     texts, toxic = [texts[i] for i in kept], [toxic[i] for i in kept]
-    marks = label_tokens(texts, toxic)
+    marks, proven = label_tokens(texts, toxic)
     if not marks:
         return ToxicityModel({}, -10.0, np.zeros((2, 2)))
     kinds: list[str] = []
@@ -206,7 +217,7 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 40) -> ToxicityModel:
         speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope ** 2
         theta += 0.3 * (speed / (1 - 0.9 ** t)) / (np.sqrt(size / (1 - 0.99 ** t)) + 1e-8)
     return ToxicityModel({s: float(theta[i]) for s, i in number.items() if abs(theta[i]) > 0.1},
-                         float(theta[-5]), theta[-4:].reshape(2, 2))
+                         float(theta[-5]), theta[-4:].reshape(2, 2), proven)
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

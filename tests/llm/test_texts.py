@@ -33,6 +33,13 @@ def test_unseen_toxic_texts_are_found_with_their_offsets(docs, toxic_model):
     assert [r.doc_id for r in toxicity.drop_toxic(docs([(1, bad), (2, fine)]), toxic_model).collect()] == [2]
 
 
+def test_one_proven_toxic_word_suffices(toxic_model):
+    clean = [prose(seed) for seed in range(1000, 1200)]
+    bad = ["Foulxx", clean[0] + " vilexx " + clean[1]]
+    assert all(score >= toxicity.REJECT_FROM for score, _ in toxic_model.score(bad))
+    assert all(score < toxicity.REJECT_FROM for score, _ in toxic_model.score(clean))
+
+
 def test_marginals_match_enumeration():
     import itertools
 
