@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import chat, decontamination, html_text, language, mixing, sharding, simhash, toxicity, warc
+from sensorlake.llm import (chat, collocations, credentials, decontamination, html_text, language, mixing, repetition, sharding,
+                            simhash, toxicity, warc)
 from sensorlake.session import read_table, run_dir
 
 SHARDS = 8
@@ -107,3 +108,32 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text) its number of runs, the longest, and digests of all runs and of the collapsed text."""
+    found = repetition.with_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), r["start"].alias("start"), r["period"].alias("period"))))
+    found = found.withColumn("top", longest)
+    lines = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+                        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many credentials of each certain kind every document holds, and where all of them stand."""
+    found = credentials.find_credentials(read_table(spark, data_dir, "documents"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.CERTAIN]
+    return found.select("doc_id", *counts, F.sha2(credentials.span_text(of_kind(*credentials.CERTAIN)), 256).alias("base_sha256"),
+                        credentials.span_text(F.col("spans")).alias("spans"))
