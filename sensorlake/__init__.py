@@ -10,4 +10,11 @@ expressions, so the same code runs on a laptop and on a large cluster, and
 most of it runs unchanged on streaming DataFrames.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions travel to the executors by value, so a cluster needs no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

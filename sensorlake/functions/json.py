@@ -8,6 +8,8 @@ checked, so a quoted number never passes as a number.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,15 @@ def parse_any(payload: str | Column) -> Column:
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it.
+
+    Where a column is tested in a filter, Spark copies its expression into the filter for
+    each mention; a parse would run that many times for each row.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def json_type(v: Column, key: str) -> Column:
     """Type name of ``v[key]`` ("STRING", "BIGINT", "DECIMAL(3,1)", "VOID"...), null if absent."""
     return F.schema_of_variant(F.variant_get(v, key_path(key), "variant"))

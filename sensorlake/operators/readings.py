@@ -17,6 +17,7 @@ from sensorlake.functions.json import (
     json_number,
     json_string,
     object_keys,
+    once,
     parse_any,
     parse_object,
 )
@@ -130,8 +131,8 @@ def quarantine_reason(topic: Column, parsed: Column) -> Column:
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Distinct messages that cannot become readings, with the first failing reason."""
-    parsed = messages.select("message_id", "topic", "payload", parse_any("payload").alias("_v"))
-    judged = parsed.select("message_id", "topic", quarantine_reason(F.col("topic"), F.col("_v")).alias("reason"), "payload")
+    reason = once(parse_any("payload"), lambda v: quarantine_reason(F.col("topic"), v))
+    judged = messages.select("message_id", "topic", reason.alias("reason"), "payload")
     return dedup_messages(judged.filter(F.col("reason").isNotNull()))
 
 

@@ -36,15 +36,14 @@ def migrated_lines(archive_lines: DataFrame) -> DataFrame:
         .select(*PARTITIONS, "line")
 
 
-def by_folder(lines: DataFrame, writers: int = 1) -> DataFrame:
-    """Hash-distribute rows by hour folder, each folder over up to ``writers`` tasks.
+def by_folder(lines: DataFrame) -> DataFrame:
+    """Hash-distribute rows by hour folder, so that one task writes each folder.
 
     Tasks write different folders in parallel, instead of every input task opening a
-    file in every folder it touches.  A line's task follows from its text, so a task
-    that is run again writes the same lines.
+    file in every folder it touches.
     """
     n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(n, *PARTITIONS, F.pmod(F.xxhash64("line"), F.lit(writers)))
+    return lines.repartition(n, *PARTITIONS)
 
 
 def write_archive(lines: DataFrame, root: str, mode: str = "errorifexists", one_file: bool = False) -> None:
@@ -82,7 +81,7 @@ class ArchiveTable:
 
     def register(self, location: str) -> None:
         self.spark.sql(f"CREATE TABLE {self.name} (value STRING, topic STRING, dt DATE, hr INT) "
-                       f"USING text PARTITIONED BY (topic, dt, hr) LOCATION '{location}'")
+                       f"USING text OPTIONS (lineSep '\n') PARTITIONED BY (topic, dt, hr) LOCATION '{location}'")
         self.spark.sql(f"MSCK REPAIR TABLE {self.name}")
 
     def lines(self) -> DataFrame:

@@ -18,8 +18,8 @@ PUBLISHED_COLUMNS = ["tick_id", "topic", "event_time", "sensor_id", "location",
 
 
 def publish(messages: DataFrame, transport: str = "files", path: str | None = None,
-            options: dict[str, str] | None = None) -> None:
-    """Send each message's JSON payload to its topic."""
+            options: dict[str, str] | None = None, mode: str = "errorifexists") -> None:
+    """Send each message's JSON payload to its topic; ``mode`` says what becomes of files already at ``path``."""
     if transport == "kafka":
         (messages.select("topic", F.col("payload").alias("value"))
          .write.format("kafka").options(**(options or {})).save())
@@ -27,7 +27,7 @@ def publish(messages: DataFrame, transport: str = "files", path: str | None = No
         if path is None:
             raise ValueError("a path is required for the files transport")
         (messages.select(*PUBLISHED_COLUMNS, "payload").hint("rebalance", "topic")
-         .write.partitionBy("topic").parquet(path))
+         .write.mode(mode).partitionBy("topic").parquet(path))
     else:
         raise ValueError(f"unknown transport {transport!r}")
 

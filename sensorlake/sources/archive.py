@@ -123,7 +123,7 @@ def read_archive_files(spark: SparkSession, root: str, topic: str, date: _dt.dat
     hour_set = ",".join(f"{h:02d}" for h in hours)
     pattern = f"{root.rstrip('/')}/{topic}/{date.isoformat()}--{{{hour_set}}}/*"
     try:
-        df = spark.read.option("ignoreCorruptFiles", True).option("ignoreMissingFiles", True).text(pattern)
+        df = spark.read.option("ignoreCorruptFiles", True).option("ignoreMissingFiles", True).option("lineSep", "\n").text(pattern)
     except AnalysisException:
         return spark.createDataFrame([], "file_path string, line string")
     return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
@@ -131,7 +131,7 @@ def read_archive_files(spark: SparkSession, root: str, topic: str, date: _dt.dat
 
 def read_partitioned_archive(spark: SparkSession, root: str) -> DataFrame:
     """Lines ``(line, topic, dt, hr)`` of an archive written in topic=/dt=/hr= folders."""
-    df = spark.read.option("basePath", root).schema("value string, topic string, dt string, hr string").text(root)
+    df = spark.read.option("basePath", root).option("lineSep", "\n").schema("value string, topic string, dt string, hr string").text(root)
     return df.select(F.col("value").alias("line"), "topic", F.col("dt").cast("date").alias("dt"),
                      F.col("hr").cast("int").alias("hr"))
 

@@ -8,42 +8,43 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.sources.archive import recover_archive
-from sensorlake.sources.groups import ConsumerGroup
-from sensorlake.streaming.delivery import deliver
+from sensorlake.sources.message_log import append_segment
+from sensorlake.streaming import groups
+from sensorlake.streaming.delivery import deliver, refused_documents, start_delivery
 
 SCHEMA = ("message_id long, topic string, kafka_partition int, kafka_offset long, msg_key string, payload string, "
           "arrival_ts timestamp_ntz")
 
 
-def _log(spark, n):
-    rows = [(i, "light", i % 2, i // 2, None, "{}", dt.datetime(2025, 3, 3)) for i in range(n)]
-    return spark.createDataFrame(rows + rows[:3], SCHEMA)
+def _segment(spark, root, number, offsets, topic="light"):
+    rows = [(i, topic, i % 2, i // 2, None, "{}", dt.datetime(2025, 3, 3)) for i in offsets]
+    append_segment(spark.createDataFrame(rows, SCHEMA), f"{root}/log", number)
+
+
+def _follow(spark, root, name, start):
+    groups.run_group(groups.read_topics(spark, f"{root}/log", ("light",), start), root, name)
+    return sorted(r.message_id for r in groups.received(spark, root, name).collect())
 
 
 def test_groups_go_on_where_they_stopped(spark, tmp_path):
-    for n in (0, 5, 5, 9):
-        ConsumerGroup(spark, str(tmp_path), "all").poll(_log(spark, n))
-    for n in (5, 7, 9):
-        ConsumerGroup(spark, str(tmp_path), "new", ("light",), "latest").poll(_log(spark, n))
-    got = {name: sorted(r.message_id for r in ConsumerGroup(spark, str(tmp_path), name).records().collect()) for name in ("all", "new")}
-    assert got == {"all": list(range(9)), "new": [5, 6, 7, 8]}
-
-
-def test_a_batch_cut_off_before_its_offsets_is_taken_again(spark, tmp_path):
-    group = ConsumerGroup(spark, str(tmp_path), "g")
-    group.poll(_log(spark, 4))
-    _log(spark, 6).filter("message_id = 4").write.parquet(f"{group.records_path}/batch=2")
-    assert group.records().count() == 4
-    group.poll(_log(spark, 6))
-    assert sorted(r.message_id for r in group.records().collect()) == list(range(6))
-
-
-def test_group_options_for_a_live_broker(spark, tmp_path):
-    options = ConsumerGroup(spark, str(tmp_path), "g", ("light", "sound"), "latest").live_options("broker:9092")
-    assert options == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "light,sound", "startingOffsets": "latest",
-                       "groupIdPrefix": "g"}
+    root = str(tmp_path)
+    _segment(spark, root, 0, range(5))
+    assert _follow(spark, root, "all", "earliest") == [0, 1, 2, 3, 4]
+    assert _follow(spark, root, "new", "latest") == []
+    _segment(spark, root, 1, range(5, 9))
+    _segment(spark, root, 2, range(100, 103), topic="sound")
+    _segment(spark, root, 3, range(9, 11))
+    (tmp_path / "log" / "segment=3" / "_SUCCESS").unlink()  # still being written
+    for _ in range(2):
+        assert _follow(spark, root, "all", "earliest") == list(range(9))
+        assert _follow(spark, root, "new", "latest") == [5, 6, 7, 8]
+    (tmp_path / "log" / "segment=3" / "_SUCCESS").touch()
+    assert _follow(spark, root, "new", "latest") == [5, 6, 7, 8, 9, 10]
+
+
+def test_only_known_starting_offsets_are_taken(spark, tmp_path):
     with pytest.raises(ValueError):
-        ConsumerGroup(spark, str(tmp_path), "g", ("light",), "middle")
+        groups.read_topics(spark, str(tmp_path), ("light",), "middle")
 
 
 def _client(folder):
@@ -73,6 +74,17 @@ def test_refused_documents_hold_up_no_others(spark, tmp_path):
         assert {f.name for f in (tmp_path / "index").iterdir()} == {f"iot-{i}" for i in (0, 2, 3, 4)}
 
 
+def test_a_stream_of_documents_goes_on_after_a_stop(spark, tmp_path):
+    (tmp_path / "index").mkdir()
+    for ids in ([0, 1, 2], [2, 3], []):
+        rows = [(i, json.dumps({"n": i})) for i in ids]
+        spark.createDataFrame(rows, "doc_id long, document string").write.mode("append").parquet(str(tmp_path / "documents"))
+        stream = spark.readStream.schema("doc_id long, document string").parquet(str(tmp_path / "documents"))
+        start_delivery(stream, _client(str(tmp_path / "index")), str(tmp_path / "refused"), str(tmp_path / "ck"))
+    assert {f.name for f in (tmp_path / "index").iterdir()} == {"iot-0", "iot-2", "iot-3"}
+    assert [tuple(r) for r in refused_documents(spark, str(tmp_path / "refused")).collect()] == [(1, "no date", '{"n": 1}')]
+
+
 def test_files_cut_short_give_no_line_and_are_reported(spark, tmp_path):
     folder = tmp_path / "files" / "light" / "2025-03-03--12"
     folder.mkdir(parents=True)

@@ -116,7 +116,13 @@ def test_a_busy_hour_is_archived_by_several_tasks(spark, tmp_path):
     payloads = [(i, "light", _payload(12, i, "light")) for i in range(400)]
     _messages(spark, payloads).write.parquet(str(tmp_path / "in"))
     source = spark.readStream.schema(_messages(spark, payloads[:1]).schema).parquet(str(tmp_path / "in"))
-    jobs.start_archiver(source, str(tmp_path / "out"), str(tmp_path / "check"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2k")  # makes these lines a busy hour
+    try:
+        jobs.start_archiver(source, str(tmp_path / "out"), str(tmp_path / "check"))
+    finally:
+        spark.conf.set(size, before)
     lines = spark.read.text(str(tmp_path / "out")).select("value", F.col("_metadata.file_path").alias("f")).collect()
     assert len({r.value for r in lines}) == len(lines) == 400
     assert len({r.f for r in lines}) > 1
