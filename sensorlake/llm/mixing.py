@@ -9,7 +9,8 @@ from sensorlake.llm.store import stored
 
 MAX_REPEATS = 2
 PLACE_BUCKETS = 1 << 14
-LARGE_SHARE = 0.005
+#: Documents are counted by size in classes, so many for each doubling.
+SIZE_CLASSES = 16
 
 
 def word_count(text: str) -> Column:
@@ -45,35 +46,42 @@ def _source_key() -> Column:
     return F.xxhash64("source", F.col("source").isNull())
 
 
-def _place(preference: Column, doc_id: Column, text: Column) -> Column:
-    """A document's place in its source's order sample, between 0 and 1; lower is taken first.
+def _draw(seed: int) -> Column:
+    """The random bits of a document, a hash of its row, so that reruns and recomputed tasks agree."""
+    return F.xxhash64(F.lit(f"mix {seed}"), "doc_id", "text")
 
-    The Pareto rank is random odds over inclusion odds.  The factor that all documents
-    of a source share does not change their order and is left out.  The random number
-    is a hash of the row, so reruns and recomputed tasks agree.
+
+def _place(draw: Column, row: Column, repeats: Column, size: Column, odds: Column) -> Column:
+    """A document's place in its source's order sample, from 0 for certain ones to 1; lower is taken first.
+
+    Its chance of inclusion is its ``size`` times the ``odds`` of its source, at most 1.  The
+    Pareto rank is random odds over inclusion odds.  Equal rows would have one place and be
+    taken together, so where a source ``repeats`` rows their position tells them apart.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), doc_id, text), 12) + 0.5) / float(1 << 52)
-    rank = uniform / (1 - uniform) / preference
+    bits = F.when(repeats, F.xxhash64(draw, row)).otherwise(draw)
+    uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / float(1 << 52)
+    chance = F.least(size * odds, F.lit(1.0))
+    rank = uniform / (1 - uniform) * (1 - chance) / chance
     return rank / (1 + rank)
 
 
-def _large_taken(large: DataFrame) -> DataFrame:
-    """(k, large_places, large_words): the large documents taken once more in each source.
+def inclusion_odds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+    """(k, odds) that make the words expected from each source k its budget.
 
-    There are at most 1 / LARGE_SHARE of them in a source.  They are gone through by
-    place; each is taken if that brings the sum nearer to the fraction wanted.
+    A document of size s is included with chance min(1, odds * s), so long ones are certain.
+    Going down from the largest sizes, documents are certain while the odds that the rest of
+    the budget allows the others would make them so.  ``rows`` (k, size) are first summed by
+    classes of size, of which a source has a few hundred at most.
     """
-    docs = F.sort_array(F.collect_list(F.struct("place", "size")))
-    start = F.struct((F.sum("size") * F.first("fraction")).alias("left"), F.array().cast("array<double>").alias("places"))
-    grouped = large.groupBy("k").agg(docs.alias("docs"), start.alias("start"), F.sum("size").alias("total"),
-                                     F.first("fraction").alias("fraction"))
-    taken = F.aggregate("docs", F.col("start"), lambda so_far, doc: F.when(
-        doc["size"] / 2 <= so_far["left"],
-        F.struct((so_far["left"] - doc["size"]).alias("left"),
-                 F.concat(so_far["places"], F.array(doc["place"])).alias("places"))).otherwise(so_far))
-    return grouped.withColumn("taken", taken).select(
-        "k", F.col("taken.places").alias("large_places"),
-        (F.col("total") * F.col("fraction") - F.col("taken.left")).alias("large_words"))
+    size = F.col("size").cast("double")
+    classes = rows.groupBy("k", F.floor(F.log2(size) * SIZE_CLASSES).alias("class")).agg(
+        F.sum(size).alias("words"), F.sum(size * size).alias("squares"), F.max(size).alias("largest"))
+    larger = Window.partitionBy("k").orderBy(F.desc("class")).rowsBetween(Window.unboundedPreceding, -1)
+    others = Window.partitionBy("k").orderBy(F.desc("class")).rowsBetween(0, Window.unboundedFollowing)
+    left = F.col("budget") - F.coalesce(F.sum("words").over(larger), F.lit(0.0))
+    classes = classes.join(budgets, "k").withColumn("odds", F.greatest(left, F.lit(0.0)) / F.sum("squares").over(others))
+    fair = F.when(F.col("odds") * F.col("largest") <= 1, F.struct("class", "odds"))
+    return classes.groupBy("k").agg(F.coalesce(F.max(fair)["odds"], 1 / F.min("largest")).alias("odds"))
 
 
 def cut_places(rows: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -96,54 +104,51 @@ def cut_places(rows: DataFrame, budgets: DataFrame) -> DataFrame:
         "k", F.coalesce("cut", F.col("bucket") / PLACE_BUCKETS).alias("cut"))
 
 
-def mix_plan(docs: DataFrame, share: float, weights: tuple[int, ...] = (3, 1, 2),
-             preference: Column | None = None) -> DataFrame:
+def mix_plan(docs: DataFrame, share: float, weights: tuple[int, ...] = (3, 1, 2), seed: int = 0) -> DataFrame:
     """One row per source: its size, its target and which of its documents are taken how often.
 
     Every document is taken a whole number of times for certain: target over source
-    size, rounded down.  The fraction left over is an order sample of fixed size in
-    words: the lowest places are taken once more until the words are used up.
-    Documents above LARGE_SHARE of their source are settled first, and the small ones
-    make up for what those miss, so the words taken come close to the target.
+    size, rounded down.  The fraction left over is a Pareto order sample with chances in
+    proportion to size: the lowest places are taken once more until the words are used up.
     """
-    preference = F.lit(1.0) if preference is None else preference.cast("double")
-    rows = stored(docs.select("source", _source_key().alias("k"), word_count("text").alias("size"),
-                              _place(preference, F.col("doc_id"), F.col("text")).alias("place")), "mix-sizes")
+    rows = stored(docs.select("source", _source_key().alias("k"), word_count("text").alias("size"), _draw(seed).alias("draw"),
+                              F.monotonically_increasing_id().alias("row")), "mix-sizes")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    repeated = rows.groupBy("k", "draw").count().groupBy("k").agg((F.max("count") > 1).alias("repeats"))
     targets = source_targets(rows, share, weights).select(
         _source_key().alias("k"), "source_size", "target", F.floor(copies).alias("copies"),
         (copies - F.floor(copies)).alias("fraction"))
-    targets = stored(targets, "mix-targets")
-    drawn = rows.drop("source").join(targets, "k").where("fraction > 0 and size > 0")
-    is_large = F.col("size") > LARGE_SHARE * F.col("source_size")
-    large = stored(_large_taken(drawn.where(is_large)), "mix-large")
-    known = targets.join(large, "k", "left")
-    budget = F.col("target") - F.col("copies") * F.col("source_size") - F.coalesce("large_words", F.lit(0.0))
-    small = cut_places(drawn.where(~is_large).select("k", "place", "size"), known.select("k", budget.alias("budget")))
-    return stored(known.drop("large_words").join(small, "k", "left"), "mix-plan")
-
-
-def with_copies(docs: DataFrame, plan: DataFrame, preference: Column | None = None) -> DataFrame:
-    """``docs`` with size, source_size, target and copies (0, 1 or 2), by a plan made from the same rows."""
-    preference = F.lit(1.0) if preference is None else preference.cast("double")
+    targets = stored(targets.join(repeated, "k"), "mix-targets")
+    drawn = rows.drop("source").where("size > 0").join(targets.where("fraction > 0"), "k")
+    budgets = targets.where("fraction > 0").select("k", (F.col("fraction") * F.col("source_size")).alias("budget"))
+    odds = stored(inclusion_odds(drawn, budgets), "mix-odds")
+    placed = drawn.join(odds, "k").select("k", "size", _place(*map(F.col, ("draw", "row", "repeats", "size", "odds"))).alias("place"))
+    placed = stored(placed, "mix-places")
+    certain = placed.where("place = 0").groupBy("k").agg(F.sum("size").alias("certain"))
+    left = budgets.join(certain, "k", "left").select("k", (F.col("budget") - F.coalesce("certain", F.lit(0))).alias("budget"))
+    cuts = cut_places(placed.where("place > 0"), left)
+    return stored(targets.join(odds, "k", "left").join(cuts, "k", "left"), "mix-plan")
+
+
+def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+    """``docs`` with size, source_size, target and copies (0, 1 or 2), by a plan made from the same rows and seed."""
     names = {c: f"_{c}" for c in plan.columns}
-    placed = docs.withColumns({"_k": _source_key(), "_size": word_count("text"),
-                               "_place": _place(preference, F.col("doc_id"), F.col("text"))})
+    placed = docs.withColumns({"_k": _source_key(), "_size": word_count("text"), "_draw": _draw(seed),
+                               "_row_id": F.monotonically_increasing_id()})
     joined = placed.join(plan.withColumnsRenamed(names), "_k")
-    large = F.col("_size") > LARGE_SHARE * F.col("_source_size")
-    more = F.when(large, F.array_contains("_large_places", F.col("_place"))).otherwise(F.col("_place") <= F.col("_cut"))
-    more = F.coalesce((F.col("_fraction") > 0) & (F.col("_size") > 0) & more, F.lit(False))
+    place = _place(*map(F.col, ("_draw", "_row_id", "_repeats", "_size", "_odds")))
+    more = (F.col("_fraction") > 0) & (F.col("_size") > 0) & (place <= F.coalesce("_cut", F.lit(0.0)))
     return joined.withColumns({"size": F.col("_size"), "source_size": F.col("_source_size"), "target": F.col("_target"),
-                               "copies": (F.col("_copies") + more.cast("int")).cast("int")}).drop(
-        *names.values(), "_size", "_place")
+                               "copies": (F.col("_copies") + F.coalesce(more, F.lit(False)).cast("int")).cast("int")}).drop(
+        *names.values(), "_size", "_draw", "_row_id")
 
 
-def mix(docs: DataFrame, share: float, weights: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
+def mix(docs: DataFrame, share: float, weights: tuple[int, ...] = (3, 1, 2), seed: int = 0) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as many times as the mix takes it.
 
-    A null source is a source of its own.  Repeated rows share one place and are taken
-    alike.  Documents without words are taken as often as their source is for certain.
-    An empty table gives an empty mix.
+    A null source is a source of its own.  Repeated rows are drawn one by one.  Documents
+    without words are taken as often as their source is for certain.  An empty table gives
+    an empty mix.
     """
-    counted = with_copies(docs.select("doc_id", "source", "text", F.struct("*").alias("_row")), mix_plan(docs, share, weights))
+    counted = with_copies(docs.select("doc_id", "source", "text", F.struct("*").alias("_row")), mix_plan(docs, share, weights, seed), seed)
     return counted.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_")).select("_row.*")

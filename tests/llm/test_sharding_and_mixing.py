@@ -70,3 +70,25 @@ def test_each_source_comes_near_its_target_and_reruns_agree(docs):
     mixed = mixing.mix(rows, 1.5)
     assert mixed.columns == rows.columns and mixed.count() == sum(r.copies for r in first)
     assert mixing.mix(docs([]), 1.5).collect() == []
+
+
+def test_repeated_rows_are_drawn_one_by_one(docs):
+    rows = docs([(i, "w " * 20) for i in range(400)] + [(7000, "w " * 500)] * 10, "a").unionAll(docs([(9000, "w " * 9000)], "b"))
+    taken = mixing.with_copies(rows, mixing.mix_plan(rows, 1.0)).where("source = 'a'").selectExpr(
+        "sum(size * copies) AS taken", "max(target) AS target", "max(copies) AS most").first()
+    assert abs(taken.taken - taken.target) <= 250 and taken.most <= 2
+
+
+def test_chances_of_inclusion_grow_with_size(spark, docs):
+    """Over many draws each size is included as often as its odds say, and the longest text always."""
+    sizes = [10] * 40 + [40] * 20 + [2000]
+    rows = docs([(i, "w " * size) for i, size in enumerate(sizes)], "a").cache()
+    budgets = spark.createDataFrame([(1, 2600.0)], "k int, budget double")
+    odds = mixing.inclusion_odds(rows.select(F.lit(1).alias("k"), mixing.word_count("text").alias("size")), budgets).first()["odds"]
+    assert odds * (40 * 10 * 10 + 20 * 40 * 40) == pytest.approx(600)
+    seeds = spark.range(400).withColumnRenamed("id", "seed")
+    uniform = F.xxhash64("seed", "doc_id")
+    place = mixing._place(uniform, F.lit(0), F.lit(False), mixing.word_count("text"), F.lit(odds))
+    rates = {r.size: r.rate for r in rows.crossJoin(seeds).groupBy(mixing.word_count("text").alias("size")).agg(
+        F.avg((place <= 0.5).cast("int")).alias("rate")).collect()}
+    assert rates == {10: pytest.approx(10 * odds, abs=0.02), 40: pytest.approx(40 * odds, abs=0.02), 2000: 1.0}
