@@ -37,23 +37,29 @@ def unescape(text: str) -> str:
 class PartVisitor:
     """Flattens content parts in order: text is escaped, anything else leaves a placeholder.
 
+    Adjacent text parts are escaped as one text, since a control string may stretch over them.
+
     Each attachment is recorded with its place in the text and the number of tokens that
     its placeholder expands to in a model's input.
     """
 
     pieces: list[str] = field(default_factory=list)
     length: int = 0
+    unwritten: str = ""
     attachments: list[dict] = field(default_factory=list)
 
-    def write(self, text: str) -> None:
-        self.pieces.append(text)
-        self.length += len(text)
+    def write(self, text: str = "") -> None:
+        """Add ``text`` as it is, behind the text parts seen before it."""
+        for piece in (escape(self.unwritten), text):
+            self.pieces.append(piece)
+            self.length += len(piece)
+        self.unwritten = ""
 
     def visit(self, part: dict) -> None:
         getattr(self, f"visit_{part['type']}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.write(escape(part.get("text") or ""))
+        self.unwritten += part.get("text") or ""
 
     def visit_image(self, part: dict) -> None:
         across, down = (-(-int(part.get(side) or PATCH_PIXELS) // PATCH_PIXELS) for side in ("width", "height"))
@@ -66,6 +72,7 @@ class PartVisitor:
         self.attach(part, max(1, int(part.get("pages") or 1)) * TOKENS_PER_PAGE)
 
     def attach(self, part: dict, tokens: int) -> None:
+        self.write()
         self.attachments.append({"at": self.length, "type": part["type"], "ref": part.get("ref"), "tokens": tokens})
         self.write(f"<|{part['type']}|>")
 
@@ -81,6 +88,7 @@ def format_turns(turns: list[tuple[str, list[dict]]]) -> tuple[str, list[dict],
         start = out.length
         for part in parts:
             out.visit(part)
+        out.write()
         if role == "assistant":
             spans.append({"start": start, "end": out.length})
         out.write("<|end|>")

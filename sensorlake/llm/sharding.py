@@ -69,12 +69,13 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text", output: str
     Rows of equal text (null counts as empty) always share a shard: they fall into one
     of UNITS hashed units, and differencing places whole units.  A text that holds more
     than a shard's share of all bytes fills its shard alone.  Rows never move: the plan
-    is joined to them by broadcast.  An empty table stays empty.
+    is joined to them by broadcast.  A column named like
+    ``output`` is replaced, and an empty table stays empty.
     """
     plan = shard_plan(docs.select(_unit(text).alias("unit"), byte_size(text).alias("size")), shards)
-    plan = plan.select(F.col("unit").alias("_unit"), F.col("shard").alias("_shard"))
-    placed = docs.withColumn("_unit", _unit(text)).join(F.broadcast(plan), "_unit")
-    return placed.withColumn(output, F.col("_shard")).drop("_unit", "_shard")
+    rows = docs.select(F.struct("*").alias("row"), _unit(text).alias("unit")).join(F.broadcast(plan), "unit")
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name != output]
+    return rows.select(*kept, F.col("shard").alias(output))
 
 
 def number_slots(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -225,7 +225,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     The fit uses a bounded sample: by a hash of the id, about FIT_DOCS labelled documents
     of each class, without texts above FIT_CHARS characters.  Ids are drawn from the
-    labels alone, so only the sampled texts leave their tasks.
+    labels alone, so only the sampled texts leave their tasks, and of rows with one id only one.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
@@ -235,7 +235,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return fit([], [])
     ids = drawn[0] if len(drawn) == 1 else drawn[0].unionAll(drawn[1])
     rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").where(F.length("text") <= FIT_CHARS)
-    sample = rows.select("text", "toxic").collect()
+    sample = rows.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id").collect()
     return fit([row["text"] for row in sample], [row["toxic"] for row in sample])
 
 

@@ -31,9 +31,9 @@ def test_equal_texts_share_a_shard_and_slots_have_no_gaps(docs):
 
 
 def test_sharding_keeps_columns_and_empty_tables(docs):
-    named = docs([(1, "a"), (2, None)]).withColumns({"shard": F.lit("old"), "unit": F.lit("u"), "size": F.lit("s")})
+    named = docs([(1, "a"), (2, None)]).withColumns({"shard": F.lit("old"), "unit": F.lit("u"), "size": F.lit("s"), "_unit": F.lit(7), "_shard": F.lit(8)})
     got = sharding.assign_shards(named, 8).collect()
-    assert sorted(r.doc_id for r in got) == [1, 2] and all(r.unit == "u" and r.size == "s" and 0 <= r.shard < 8 for r in got)
+    assert sorted(r.doc_id for r in got) == [1, 2] and all(r.unit == "u" and r.size == "s" and (r._unit, r._shard) == (7, 8) and 0 <= r.shard < 8 for r in got)
     assert sharding.assign_shards(docs([]), 8).collect() == []
     assert sharding.shard_index(docs([]), 8).collect() == []
 
