@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from sensorlake.llm.store import stored
 
 MAX_REPEATS = 2
-PLACE_BUCKETS = 1 << 14
+#: Places are counted in buckets, so many for each doubling of the rank.
+PLACE_BUCKETS = 1 << 10
+#: The place of documents that are certain.
+CERTAIN = -1e4
 #: Documents are counted by size in classes, so many for each doubling.
 SIZE_CLASSES = 16
 
@@ -52,17 +55,18 @@ def _draw(seed: int) -> Column:
 
 
 def _place(draw: Column, row: Column, repeats: Column, size: Column, odds: Column) -> Column:
-    """A document's place in its source's order sample, from 0 for certain ones to 1; lower is taken first.
+    """A document's place in its source's order sample; lower is taken first, CERTAIN always.
 
     Its chance of inclusion is its ``size`` times the ``odds`` of its source, at most 1.  The
-    Pareto rank is random odds over inclusion odds.  Equal rows would have one place and be
+    Pareto rank is random odds over inclusion odds; its logarithm spreads documents evenly
+    enough to be counted in buckets, whatever their chances.  Equal rows would have one place and be
     taken together, so where a source ``repeats`` rows their position tells them apart.
     """
     bits = F.when(repeats, F.xxhash64(draw, row)).otherwise(draw)
     uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / float(1 << 52)
     chance = F.least(size * odds, F.lit(1.0))
     rank = uniform / (1 - uniform) * (1 - chance) / chance
-    return rank / (1 + rank)
+    return F.when(chance < 1, F.log2(rank)).otherwise(CERTAIN)
 
 
 def inclusion_odds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -124,9 +128,9 @@ def mix_plan(docs: DataFrame, share: float, weights: tuple[int, ...] = (3, 1, 2)
     odds = stored(inclusion_odds(drawn, budgets), "mix-odds")
     placed = drawn.join(odds, "k").select("k", "size", _place(*map(F.col, ("draw", "row", "repeats", "size", "odds"))).alias("place"))
     placed = stored(placed, "mix-places")
-    certain = placed.where("place = 0").groupBy("k").agg(F.sum("size").alias("certain"))
+    certain = placed.where(F.col("place") == CERTAIN).groupBy("k").agg(F.sum("size").alias("certain"))
     left = budgets.join(certain, "k", "left").select("k", (F.col("budget") - F.coalesce("certain", F.lit(0))).alias("budget"))
-    cuts = cut_places(placed.where("place > 0"), left)
+    cuts = cut_places(placed.where(F.col("place") > CERTAIN), left)
     return stored(targets.join(odds, "k", "left").join(cuts, "k", "left"), "mix-plan")
 
 
@@ -137,7 +141,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
                                "_row_id": F.monotonically_increasing_id()})
     joined = placed.join(plan.withColumnsRenamed(names), "_k")
     place = _place(*map(F.col, ("_draw", "_row_id", "_repeats", "_size", "_odds")))
-    more = (F.col("_fraction") > 0) & (F.col("_size") > 0) & (place <= F.coalesce("_cut", F.lit(0.0)))
+    more = (F.col("_fraction") > 0) & (F.col("_size") > 0) & (place <= F.coalesce("_cut", F.lit(CERTAIN)))
     return joined.withColumns({"size": F.col("_size"), "source_size": F.col("_source_size"), "target": F.col("_target"),
                                "copies": (F.col("_copies") + F.coalesce(more, F.lit(False)).cast("int")).cast("int")}).drop(
         *names.values(), "_size", "_draw", "_row_id")

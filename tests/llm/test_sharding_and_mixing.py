@@ -90,5 +90,5 @@ def test_chances_of_inclusion_grow_with_size(spark, docs):
     uniform = F.xxhash64("seed", "doc_id")
     place = mixing._place(uniform, F.lit(0), F.lit(False), mixing.word_count("text"), F.lit(odds))
     rates = {r.size: r.rate for r in rows.crossJoin(seeds).groupBy(mixing.word_count("text").alias("size")).agg(
-        F.avg((place <= 0.5).cast("int")).alias("rate")).collect()}
+        F.avg((place <= 0).cast("int")).alias("rate")).collect()}
     assert rates == {10: pytest.approx(10 * odds, abs=0.02), 40: pytest.approx(40 * odds, abs=0.02), 2000: 1.0}
