@@ -17,11 +17,15 @@ def archive_typed_scan(archive_lines: DataFrame) -> DataFrame:
     A line that is not a JSON object gives a row with all reading fields null;
     duplicates are kept.
     """
-    lines = with_path_partition(damage_tolerant_scan(archive_lines))
-    base = lines.select("topic", "dt", "hr", parse_object("line").alias("_v"))
+    return typed_lines(with_path_partition(damage_tolerant_scan(archive_lines)), ("topic", "dt", "hr"))
+
+
+def typed_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Repaired ``lines`` (topic, line and others) typed as readings of their topic, behind the columns ``keep``."""
+    base = lines.select("topic", *[c for c in keep if c != "topic"], parse_object("line").alias("_v"))
     v = F.col("_v")
     return base.select(
-        "topic", "dt", "hr",
+        *keep,
         payload_ts(json_string(v, "timestamp")).alias("event_ts"),
         json_string(v, "sensor_id").alias("sensor_id"),
         json_string(v, "location").alias("location"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.catalog import READING_TOPICS
-from sensorlake.operators import analytics, readings as rd, reports, series, ticks as tk
+from sensorlake.operators import analytics, history, readings as rd, reports, series, ticks as tk
 from sensorlake.session import run_dir
 from sensorlake.sources import tables
 
@@ -272,3 +272,20 @@ def hourly_reading_forecast(spark: SparkSession, data_dir: str, start: _dt.datet
     saved = f"{run_dir(spark, 'hourly_forecast')}/course"
     series.learn_daily_course(readings, start).write.parquet(saved)
     return series.forecast_hours(spark.read.parquet(saved), readings, start)
+
+
+# --- changes over time -----------------------------------------------------------
+
+def payload_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON types each payload key has held, since when and how often."""
+    return history.payload_type_history(_messages(spark, data_dir))
+
+
+def sensor_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that move away from the rest of the fleet."""
+    return history.sensor_drift(_readings(spark, data_dir, topics=("temperature", "humidity", "light", "sound")))
+
+
+def device_replacement_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the successor of each replaced device reads as it did."""
+    return history.device_replacement_check(_readings(spark, data_dir), tables.load(spark, data_dir, "devices"))
