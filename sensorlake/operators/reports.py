@@ -7,7 +7,7 @@ large share of the data adds one partial row per task, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.catalog import AUDIT_TOPICS, READING_TOPICS
@@ -269,21 +269,35 @@ def offset_gap_report(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFr
                        (F.col("kafka_offset") - F.col("prev.kafka_offset") - 1).alias("missing"))
 
 
+#: A log's lines are compared in parts of so many.
+LINES_PER_PART = 100_000
+
+
 def audit_duplicate_lines(audit_lines: DataFrame, window_s: float = 900.0) -> DataFrame:
     """Lines repeating an earlier line of the same log (same topic and payload) within ``window_s``.
 
-    Log lines are appended in arrival order, so the nearest earlier copy of a
-    line is the previous line with the same topic and payload; the search runs
-    per (log, topic, payload, arrival day) with the day edges carried over.
+    Mostly the nearest earlier copy of a line is the previous line with the same topic and
+    payload; the search for it runs per (log, topic, payload) in parts of LINES_PER_PART lines.  Where that one is too old or, as times may run backwards in a log, stamped
+    later, the lines of the same stretches of time are looked through.
     """
     p = audit_line_parse(audit_lines).filter(
         F.col("topic").isNotNull() & F.col("value").isNotNull() & F.col("arrival_ts").isNotNull())
-    p = p.withColumn("_day", F.to_date("arrival_ts"))
     keys = ["log_file", "topic", "value"]
-    prev = with_previous(p, keys, "_day", ["line_no"], ["line_no", "arrival_ts"])
-    d = seconds_between(F.col("arrival_ts"), F.col("prev.arrival_ts"))
-    rep = prev.filter(F.col("prev").isNotNull() & (d >= 0) & (d <= window_s))
-    return rep.select("log_file", "line_no", F.col("prev.line_no").alias("first_line_no"), "topic")
+    parted = p.withColumn("_part", F.floor(F.col("line_no") / LINES_PER_PART))
+    prev = with_previous(parted, keys, "_part", ["line_no"], ["line_no", "arrival_ts"])
+    prev = prev.filter(F.col("prev").isNotNull())
+
+    def in_time(earlier: str) -> Column:
+        return seconds_between(F.col("arrival_ts"), F.col(earlier)).between(0, window_s)
+
+    near = prev.filter(in_time("prev.arrival_ts")).select("log_file", "line_no", F.col("prev.line_no").alias("first_line_no"), "topic")
+    stretch = F.floor(seconds_between(F.col("arrival_ts"), F.lit("2000-01-01").cast("timestamp_ntz")) / window_s)
+    others = p.select(*keys, stretch.alias("stretch"), F.col("line_no").alias("first_line_no"), F.col("arrival_ts").alias("first_ts"))
+    open_lines = prev.filter(~in_time("prev.arrival_ts")).select(
+        *keys, "line_no", "arrival_ts", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+    found = open_lines.join(others, [*keys, "stretch"]).filter((F.col("first_line_no") < F.col("line_no")) & in_time("first_ts"))
+    far = found.groupBy("log_file", "line_no", "topic").agg(F.max("first_line_no").alias("first_line_no"))
+    return near.unionByName(far)
 
 
 def audit_archive_reconciliation(audit_lines: DataFrame, archive_lines: DataFrame,
