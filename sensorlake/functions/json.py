@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 _WS = "[ \\t\\r\\n]*"
 # Follows the payload in an array, so that text after its first value cannot go unseen.
 _END = "end of payload"
+# The text of a JSON number.
+NUMBER = "-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
@@ -91,12 +93,28 @@ def normalized_text(payload: str | Column) -> Column:
     return F.coalesce(F.to_json(parse_object(payload)), F.lit("{}"))
 
 
+def with_members(v: Column, changed: Column) -> Column:
+    """JSON text of object ``v`` with the keys of ``changed`` (map of variants) set to its values.
+
+    Every other key keeps its value.
+    """
+    kept = F.map_filter(v.try_cast("map<string,variant>"), lambda k, _: ~F.map_contains_key(changed, k))
+    return F.to_json(F.to_variant_object(F.map_concat(kept, changed)))
+
+
 def with_key(v: Column, key: str, value: Column) -> Column:
     """JSON text of object ``v`` with ``key`` set to the string ``value``.
 
     Every other key keeps its value; an existing ``key`` is replaced.
     """
-    as_map = v.try_cast("map<string,variant>")
-    kept = F.map_filter(as_map, lambda k, _: k != F.lit(key))
-    added = F.parse_json(F.to_json(F.struct(value.cast("string").alias(key)))).try_cast("map<string,variant>")
-    return F.to_json(F.to_variant_object(F.map_concat(kept, added)))
+    return with_members(v, F.parse_json(F.to_json(F.struct(value.cast("string").alias(key)))).try_cast("map<string,variant>"))
+
+
+def quoted_number(v: Column, key: Column) -> Column:
+    """Variant of the number that object ``v`` holds as text under ``key``.
+
+    Null unless the value is a string and the whole of it is a JSON number.
+    """
+    value = v.try_cast("map<string,variant>")[key]
+    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(text.rlike(f"^{NUMBER}\\z"), F.try_parse_json(text))

@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from sensorlake.catalog import AUDIT_TOPICS
 from sensorlake.functions.json import json_string, normalized_text, parse_object
 from sensorlake.functions.text import repaired_utf8
+from sensorlake.operators.archive import typed_lines, with_repaired_line
 from sensorlake.operators.readings import normalized_sensor
 from sensorlake.session import run_dir
 from sensorlake.sources import tables
@@ -101,6 +102,22 @@ class ArchiveTable:
         self._move(hours, target)
         return len(hours)
 
+    def repair_numbers(self, target: str) -> DataFrame:
+        """Write measurements that stand as quoted text as numbers; returns the repaired lines per partition.
+
+        Only partitions that hold such lines are written again, under ``target``, and each
+        changes over at once, as in compaction.
+        """
+        lines = with_repaired_line(self.lines())
+        counts = lines.filter("repaired is not null").groupBy(*PARTITIONS).agg(F.count("*").alias("repaired"))
+        counts.write.parquet(f"{target}/repaired")
+        counts = self.spark.read.parquet(f"{target}/repaired")
+        hours = F.broadcast(counts.select(*PARTITIONS))  # at most one row for each partition
+        rewritten = lines.join(hours, PARTITIONS, "left_semi")
+        write_archive(rewritten.withColumn("line", F.coalesce("repaired", "line")), f"{target}/archive")
+        self._move(counts.collect(), f"{target}/archive")
+        return counts
+
     def withdraw(self, sensors: DataFrame, target: str) -> DataFrame:
         """Take out every line that a sensor in ``sensors`` (sensor) reported; returns withdrawn lines per partition.
 
@@ -166,6 +183,16 @@ def archive_station_withdrawal(spark: SparkSession, data_dir: str, station_id: i
     return table.lines().select(*PARTITIONS, "line")
 
 
+def archive_number_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair hours whose numbers were written as text; returns every line of the archive, typed."""
+    base = run_dir(spark, "archive_number_repair")
+    write_archive(migrated_lines(tables.load(spark, data_dir, "archive_lines")), f"{base}/archive")
+    table = ArchiveTable(spark, f"archive_{uuid.uuid4().hex[:12]}")
+    table.register(f"{base}/archive")
+    table.repair_numbers(f"{base}/rewritten")
+    return typed_lines(table.lines(), tuple(PARTITIONS))
+
+
 def existing_partitions(spark: SparkSession, root: str) -> DataFrame | None:
     """(topic, dt, hr) folders already present under ``root``, listed without reading file contents."""
     try:
