@@ -39,6 +39,11 @@ def _run_at(array: str, start: Column) -> Column:
     return F.when(run[-1].isNotNull(), F.xxhash64(*run))
 
 
+def _word_before(array: str, at: Column) -> Column:
+    """Hash of the word before place ``at``; null at the beginning."""
+    return F.when(at > 0, F.xxhash64(F.get(F.col(array), at - 1)))
+
+
 def _shingles(array: str) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(array) - SHINGLE_WORDS), lambda i: _run_at(array, i))
 
@@ -80,20 +85,23 @@ def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, text_hash, start, words): item-sized windows where a benchmark run begins to match.
 
     A run that continues from the word before is left to its beginning, so a copied
-    passage gives one window however long it is.
+    passage gives one window however long it is.  Runs are met by hash and place alone;
+    the words of a text are fetched once its windows are known.
     """
     runs = items.select("words", F.posexplode("words").alias("at", "word")).select(
         _run_at("words", F.col("at")).alias("run"), "at", F.size("words").alias("length"),
-        F.when(F.col("at") > 0, F.get("words", F.col("at") - 1)).alias("before")).where("run is not null").distinct()
-    placed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("words"))
-    placed = placed.select("*", F.posexplode_outer("words").alias("here", "word"))
-    placed = placed.withColumn("run", _run_at("words", F.col("here"))).where("run is not null")
-    begins = F.col("before").isNull() | (F.col("here") == 0) | (F.get("words", F.col("here") - 1) != F.col("before"))
+        _word_before("words", F.col("at")).alias("before")).where("run is not null").distinct()
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("words"))
+    placed = texts.select("text_hash", "words", F.posexplode("words").alias("here", "word")).select(
+        "text_hash", "here", _run_at("words", F.col("here")).alias("run"),
+        _word_before("words", F.col("here")).alias("previous")).where("run is not null")
+    begins = F.col("before").isNull() | F.col("previous").isNull() | (F.col("previous") != F.col("before"))
     first = F.col("here") - F.col("at")
-    start, length = F.greatest(first, F.lit(0)), F.col("length") + F.least(first, F.lit(0))
-    return placed.join(runs, "run").where(begins).select(
-        "doc_id", "text_hash", start.alias("start"),
-        F.slice("words", start + 1, length).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
+    cut = F.struct(F.greatest(first, F.lit(0)).alias("start"), (F.col("length") + F.least(first, F.lit(0))).alias("length"))
+    cuts = placed.join(runs, "run").where(begins).groupBy("text_hash").agg(F.collect_set(cut).alias("cuts"))
+    windows = F.transform("cuts", lambda c: F.struct(c.start.alias("start"), F.slice("words", c.start + 1, c.length).alias("words")))
+    return texts.join(stored(cuts, "benchmark-cuts"), "text_hash").select(
+        "doc_id", "text_hash", F.inline(windows)).where(F.size("words") >= SHINGLE_WORDS)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -125,6 +133,5 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents in which a benchmark item stands."""
-    found = benchmark_matches(docs, benchmark).select(F.col("text_hash").alias("_text_hash")).distinct()
-    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
-    return marked.join(stored(found, "benchmark-found"), "_text_hash", "left_anti").drop("_text_hash")
+    found = stored(benchmark_matches(docs, benchmark).select("text_hash").distinct(), "benchmark-found")
+    return docs.join(found, F.xxhash64(docs["text"]) == found["text_hash"], "left_anti")

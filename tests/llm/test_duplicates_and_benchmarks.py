@@ -99,3 +99,19 @@ def test_benchmark_matches_agree_with_all_windows(spark, docs):
     kept = {r.doc_id for r in decontamination.drop_contaminated(docs(rows), table).collect()}
     assert kept == {i for i, _ in rows} - {i for i, _ in want}
     assert decontamination.benchmark_matches(docs([]), table).collect() == []
+
+
+def test_benchmarks_too_large_to_send_to_all_tasks(spark, docs):
+    item, other = prose(1, 40), prose(2, 60)
+    table = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = docs([(1, f"{other} {item} {other}"), (1, f"{other} {item} {other}"), (2, other), (3, item), (4, None)])
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        got = decontamination.benchmark_matches(rows, table).collect()
+        kept = decontamination.drop_contaminated(rows.selectExpr("*", "'own' as text_hash"), table).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.doc_id, r.start, r.n_words, r.similarity) for r in got) == [(1, 60, 40, 1.0), (3, 0, 40, 1.0)]
+    assert sorted((r.doc_id, r.text_hash) for r in kept) == [(2, "own"), (4, "own")]
