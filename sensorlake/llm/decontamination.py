@@ -92,7 +92,7 @@ def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
         _run_at("words", F.col("at")).alias("run"), "at", F.size("words").alias("length"),
         _word_before("words", F.col("at")).alias("before")).where("run is not null").distinct()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("words"))
-    placed = texts.select("text_hash", "words", F.posexplode("words").alias("here", "word")).select(
+    placed = texts.select("text_hash", "words", F.posexplode_outer("words").alias("here", "word")).select(
         "text_hash", "here", _run_at("words", F.col("here")).alias("run"),
         _word_before("words", F.col("here")).alias("previous")).where("run is not null")
     begins = F.col("before").isNull() | F.col("previous").isNull() | (F.col("previous") != F.col("before"))
@@ -101,7 +101,7 @@ def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     cuts = placed.join(runs, "run").where(begins).groupBy("text_hash").agg(F.collect_set(cut).alias("cuts"))
     windows = F.transform("cuts", lambda c: F.struct(c.start.alias("start"), F.slice("words", c.start + 1, c.length).alias("words")))
     return texts.join(stored(cuts, "benchmark-cuts"), "text_hash").select(
-        "doc_id", "text_hash", F.inline(windows)).where(F.size("words") >= SHINGLE_WORDS)
+        "doc_id", "text_hash", F.inline_outer(windows)).where(F.size("words") >= SHINGLE_WORDS)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
