@@ -6,7 +6,7 @@ import random
 from conftest import rows_of
 from sensorlake.operators.analytics import station_activity_sessions
 from sensorlake.sources.tables import SCHEMAS
-from sensorlake.streaming.sessions import current_sessions, start_sessions
+from sensorlake.streaming.sessions import KEY, current_sessions, start_sessions
 
 
 def test_late_ticks_join_and_extend_sessions(spark, tmp_path):
@@ -27,3 +27,11 @@ def test_late_ticks_join_and_extend_sessions(spark, tmp_path):
             start_sessions(stream, f"{base}/days", f"{base}/ck")
     wanted = station_activity_sessions(ticks.where("ts is not null"))
     assert rows_of(current_sessions(spark, f"{base}/days"), wanted.columns) == rows_of(wanted)
+
+
+def test_a_station_has_one_state_a_week(spark, tmp_path):
+    rows = [(i, 1, dt.datetime(2025, 3, 3 + i, 12), 1.0, 2.0, 1, None, None) for i in range(7)]  # Monday to Sunday
+    spark.createDataFrame(rows, SCHEMAS["ticks"]).write.parquet(str(tmp_path / "ticks"))
+    start_sessions(spark.readStream.schema(SCHEMAS["ticks"]).parquet(str(tmp_path / "ticks")), str(tmp_path / "weeks"), str(tmp_path / "ck"))
+    states = spark.read.parquet(str(tmp_path / "weeks"))
+    assert (states.count(), states.select(*KEY).distinct().count()) == (7, 1)
