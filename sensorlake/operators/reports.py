@@ -187,11 +187,12 @@ def stratified_message_sample(messages: DataFrame, fraction: float = 0.01, seed:
     The decision is a seeded hash of message_id, so it does not depend on
     partitioning or order, copies of a message agree, and sampling happens
     before the dedup shuffle, which then moves only the sample.  A topic whose
-    messages all miss the sample gives the one that came nearest.
+    messages all miss the sample gives the one that came nearest.  These, one
+    number for each topic, are broadcast: messages are never gathered by topic.
     """
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("message_id")), F.lit(1 << 53)) / F.lit(float(1 << 53))
     nearest = messages.groupBy(F.col("topic").alias("_topic")).agg(F.min(u).alias("_least"))
-    picked = messages.join(nearest, F.col("topic").eqNullSafe(F.col("_topic"))).filter((u < fraction) | (u == F.col("_least")))
+    picked = messages.join(F.broadcast(nearest), F.col("topic").eqNullSafe(F.col("_topic"))).filter((u < fraction) | (u == F.col("_least")))
     return picked.dropDuplicates(["message_id"]).select("message_id", "topic", "msg_key", "payload", "arrival_ts")
 
 

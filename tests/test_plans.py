@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from sensorlake.operators import reports
 from sensorlake.sources.tables import SCHEMAS
 from sensorlake.streaming.jobs import index_documents
 
@@ -22,6 +23,16 @@ def messages(spark, tmp_path):
     return spark.read.schema(SCHEMAS["sensor_messages"]).parquet(str(tmp_path / "messages"))
 
 
+def test_a_sample_gathers_no_messages_by_topic(spark, messages):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for tables whose size is not known to be small
+    try:
+        assert "SortMergeJoin" not in plan_of(reports.stratified_message_sample(messages))
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_a_filter_on_documents_parses_no_payload_again(messages):
     documents = index_documents(messages)
     assert plan_of(documents.filter("ok")).count("end of payload") == plan_of(documents).count("end of payload") > 0
