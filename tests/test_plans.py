@@ -7,7 +7,7 @@ import pytest
 
 from sensorlake.operators import reports
 from sensorlake.sources.tables import SCHEMAS
-from sensorlake.streaming.jobs import index_documents
+from sensorlake.streaming.jobs import index_documents, one_of_each
 
 
 def plan_of(df):
@@ -33,6 +33,10 @@ def test_a_sample_gathers_no_messages_by_topic(spark, messages):
         spark.conf.set(limit, before)
 
 
+def test_documents_are_not_sorted_before_the_shuffle(messages):
+    assert "Aggregate" not in plan_of(one_of_each(index_documents(messages))).split("Exchange")[-1]
+
+
 def test_a_filter_on_documents_parses_no_payload_again(messages):
     documents = index_documents(messages)
     assert plan_of(documents.filter("ok")).count("end of payload") == plan_of(documents).count("end of payload") > 0
