@@ -20,6 +20,7 @@ def payload_type_history(messages: DataFrame) -> DataFrame:
 
     A key that appears with a second type has changed, or is written differently by some
     stations.  Copies of a message count once; only keys and types are shuffled, not payloads.
+    They compress so well that Spark would merge partitions far too large to sort in memory.
     """
     kinds = None
     for name, kind in JSON_TYPES.items():
@@ -28,7 +29,8 @@ def payload_type_history(messages: DataFrame) -> DataFrame:
     known = known.select("message_id", "topic", "arrival_ts", parse_object("payload").try_cast("map<string,variant>").alias("_keys"))
     typed = known.select("message_id", "topic", F.to_date("arrival_ts").alias("day"), F.transform(
         F.map_entries("_keys"), lambda e: F.struct(e["key"].alias("key"), F.schema_of_variant(e["value"]).alias("type"))).alias("keys"))
-    each = dedup_messages(typed).select("topic", "day", F.inline("keys"))
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = dedup_messages(typed, partitions).select("topic", "day", F.inline("keys"))
     return each.groupBy("topic", "key", kinds.otherwise("number").alias("value_type")).agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("messages"))
 

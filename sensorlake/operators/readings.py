@@ -28,13 +28,15 @@ READING_COLUMNS = (
 )
 
 
-def dedup_messages(messages: DataFrame) -> DataFrame:
+def dedup_messages(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per message_id; redelivered copies are identical, so any copy will do.
 
-    The hash shuffle is on message_id, which has no hot values; the partial
-    aggregation before it removes copies that share a partition.
+    The hash shuffle is on message_id, which has no hot values.  It comes first:
+    copies are rare, so looking for them before it would sort all that a task
+    reads, in memory, and remove next to nothing.  ``partitions`` keeps that many
+    for rows that take far more memory than they take in the shuffle.
     """
-    return messages.dropDuplicates(["message_id"])
+    return messages.repartition(*[partitions] if partitions else [], "message_id").dropDuplicates(["message_id"])
 
 
 def reading_messages(messages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from sensorlake.operators import reports
+from sensorlake.operators.readings import dedup_messages
 from sensorlake.sources.tables import SCHEMAS
 from sensorlake.streaming.jobs import index_documents, one_of_each
 
@@ -37,6 +38,10 @@ def test_documents_are_not_sorted_before_the_shuffle(messages):
     assert "Aggregate" not in plan_of(one_of_each(index_documents(messages))).split("Exchange")[-1]
 
 
+def test_messages_are_not_sorted_before_the_shuffle(messages):
+    assert "Aggregate" not in plan_of(dedup_messages(messages)).split("Exchange")[-1]
+
+
 def test_a_filter_on_documents_parses_no_payload_again(messages):
     documents = index_documents(messages)
     assert plan_of(documents.filter("ok")).count("end of payload") == plan_of(documents).count("end of payload") > 0
