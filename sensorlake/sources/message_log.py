@@ -27,9 +27,14 @@ FILE = re.compile(r"(.*/segment=\d+)/topic=([^/]+)/kafka_partition=(\d+)/[^/_.][
 
 
 def append_segment(messages: DataFrame, root: str, number: int) -> None:
-    """Write message rows as segment ``number`` of the log at ``root``; readers see it once it is whole."""
-    parted = messages.repartition("topic", "kafka_partition").sortWithinPartitions("topic", "kafka_partition", "kafka_offset")
-    parted.write.mode("overwrite").partitionBy("topic", "kafka_partition").parquet(f"{root}/segment={number}")
+    """Write message rows as segment ``number`` of the log at ``root``; readers see it once it is whole.
+
+    Redelivered copies of a record have its offset, so the one shuffle that deals rows out by
+    ranges of offsets also brings copies together, and the log holds each record once.
+    """
+    place = ["topic", "kafka_partition", "kafka_offset"]
+    records = messages.repartitionByRange(*place).dropDuplicates([*place, "message_id"]).sortWithinPartitions(*place)
+    records.write.mode("overwrite").partitionBy("topic", "kafka_partition").parquet(f"{root}/segment={number}")
 
 
 @dataclass

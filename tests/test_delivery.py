@@ -42,6 +42,12 @@ def test_groups_go_on_where_they_stopped(spark, tmp_path):
     assert _follow(spark, root, "new", "latest") == [5, 6, 7, 8, 9, 10]
 
 
+def test_a_segment_keeps_redelivered_records_once(spark, tmp_path):
+    root = str(tmp_path)
+    _segment(spark, root, 0, [3, 0, 1, 3, 2, 3, 0])
+    assert _follow(spark, root, "all", "earliest") == [0, 1, 2, 3]
+
+
 def test_only_known_starting_offsets_are_taken(spark, tmp_path):
     with pytest.raises(ValueError):
         groups.read_topics(spark, str(tmp_path), ("light",), "middle")
